@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import alert_severity
+from spendlens.operators import sqltext as q
 from spendlens.operators.marts import LIMIT_USD, auditable_rows
 
 KEY = ["id_proveedor", "area_interna"]
@@ -96,7 +97,8 @@ def alert_windows(fact: DataFrame, threshold: float = LIMIT_USD, days: int = 7)
     separate alerts.
     """
     total = F.col("window_total_usd")
-    return rolling_spend(fact, days).filter(total > threshold).select(
+    limit = F.lit(threshold).cast("decimal(18,4)")
+    return rolling_spend(fact, days).filter(total > limit).select(
         _alert_id(F.col("anchor_invoice"), F.col("window_start"), F.col("window_end")).alias("alert_id"),
         "anchor_invoice",
         *KEY,
@@ -108,8 +110,8 @@ def alert_windows(fact: DataFrame, threshold: float = LIMIT_USD, days: int = 7)
         "window_invoice_count",
         "window_total_usd",
         "anchor_amount_usd",
-        F.greatest(total - F.lit(threshold), F.lit(0)).cast("decimal(28,4)").alias("excedente_usd"),
-        F.round(total / F.lit(threshold), 2).cast("decimal(10,2)").alias("bypass_ratio"),
+        F.greatest(total - limit, F.lit(0)).cast("decimal(28,4)").alias("excedente_usd"),
+        F.round(total / limit, 2).cast("decimal(10,2)").alias("bypass_ratio"),
         alert_severity(total, threshold).alias("severity"),
     )
 
@@ -208,7 +210,7 @@ def split_purchase_summary(alerts: DataFrame) -> DataFrame:
         F.count_distinct("id_proveedor").alias("suppliers_involved"),
         F.sum("window_total_usd").alias("total_alerted_usd"),
         F.sum("excedente_usd").alias("total_excedente_usd"),
-        F.avg("bypass_ratio").cast("double").alias("avg_bypass_ratio"),
+        F.avg(F.col("bypass_ratio").cast("double")).alias("avg_bypass_ratio"),
         F.max("anchor_date").alias("ultima_alerta"),
     )
 
@@ -244,3 +246,75 @@ def alerted_invoices_distinct(fact: DataFrame, threshold: float = LIMIT_USD, day
     return spend.join(counts, "area_interna", "inner").select(
         "area_interna", "invoice_count", "spend_usd", "alert_count"
     )
+
+
+# Reference statements (DuckDB SQL over the raw tables) of the audit jobs. The
+# rolling window is written as a self-join on supplier, department and a date
+# range, which also checks the per-day window rewrite above.
+q.register_view("audit_rows", """
+  SELECT * FROM fact_invoices
+  WHERE monto_positivo AND fecha_ok AND fk_valido AND area_interna IS NOT NULL""", ("fact_invoices",))
+
+q.register_view("rolling_spend", """
+  SELECT a.id_factura AS anchor_invoice, a.id_proveedor, a.area_interna, a.fecha AS anchor_date,
+         a.monto_usd AS anchor_amount_usd, count(*) AS window_invoice_count,
+         CAST(sum(b.monto_usd) AS DECIMAL(28,4)) AS window_total_usd, min(b.fecha) AS window_start,
+         a.fecha AS window_end, a.supplier_name, a.category
+  FROM audit_rows a JOIN audit_rows b
+    ON a.id_proveedor = b.id_proveedor AND a.area_interna = b.area_interna
+   AND b.fecha BETWEEN a.fecha - 6 AND a.fecha
+  GROUP BY a.id_factura, a.id_proveedor, a.area_interna, a.fecha, a.monto_usd, a.supplier_name,
+           a.category""", ("audit_rows",))
+
+_RATIO = q.unscale(q.half_up_div(q.scaled("window_total_usd", 4), "150000000", 2), 2, 10)
+q.register_view("alert_windows", f"""
+  SELECT md5(anchor_invoice || strftime(window_start, '%Y-%m-%d') || strftime(window_end, '%Y-%m-%d'))
+           AS alert_id,
+         anchor_invoice, id_proveedor, supplier_name, area_interna, category, anchor_date, window_start,
+         window_end, window_invoice_count, window_total_usd, anchor_amount_usd,
+         CAST(greatest(window_total_usd - 15000, 0) AS DECIMAL(28,4)) AS excedente_usd,
+         {_RATIO} AS bypass_ratio,
+         CASE WHEN window_total_usd > 50000 THEN 'CRÍTICO' WHEN window_total_usd > 30000 THEN 'ALTO'
+              ELSE 'MEDIO' END AS severity
+  FROM rolling_spend WHERE window_total_usd > 15000""", ("rolling_spend",))
+
+q.register_view("split_purchase_evidence", """
+  SELECT al.alert_id, al.anchor_invoice,
+         CAST(row_number() OVER (PARTITION BY al.anchor_invoice ORDER BY b.fecha, b.id_factura) AS INT)
+           AS position,
+         b.id_factura AS fac, b.fecha AS dt, b.monto_usd AS amt
+  FROM alert_windows al JOIN audit_rows b
+    ON b.id_proveedor = al.id_proveedor AND b.area_interna = al.area_interna
+   AND b.fecha BETWEEN al.anchor_date - 6 AND al.anchor_date""", ("alert_windows", "audit_rows"))
+
+ROLLING_SPEND_SQL = q.statement("""
+  SELECT anchor_invoice, id_proveedor, area_interna, anchor_date, anchor_amount_usd,
+         window_invoice_count, window_total_usd, window_start, window_end
+  FROM rolling_spend""", ("rolling_spend",))
+
+SPLIT_PURCHASE_ALERTS_SQL = q.statement("""
+  SELECT a.*, e.window_facturas, current_timestamp AS alert_ts
+  FROM alert_windows a JOIN (
+    SELECT anchor_invoice, list({'fac': fac, 'dt': dt, 'amt': amt} ORDER BY position) AS window_facturas
+    FROM split_purchase_evidence GROUP BY anchor_invoice) e USING (anchor_invoice)""",
+    ("alert_windows", "split_purchase_evidence"))
+
+SPLIT_PURCHASE_EVIDENCE_SQL = q.statement("SELECT * FROM split_purchase_evidence",
+                                          ("split_purchase_evidence",))
+
+SPLIT_PURCHASE_SUMMARY_SQL = q.statement("""
+  SELECT severity, area_interna, category, count(DISTINCT alert_id) AS alert_count,
+         count(DISTINCT id_proveedor) AS suppliers_involved,
+         CAST(sum(window_total_usd) AS DECIMAL(38,4)) AS total_alerted_usd,
+         CAST(sum(excedente_usd) AS DECIMAL(38,4)) AS total_excedente_usd,
+         CAST(avg(bypass_ratio) AS DOUBLE) AS avg_bypass_ratio, max(anchor_date) AS ultima_alerta
+  FROM alert_windows GROUP BY ALL""", ("alert_windows",))
+
+ALERTED_INVOICES_DISTINCT_SQL = q.statement("""
+  SELECT m.area_interna, m.invoice_count, m.spend_usd, c.alert_count
+  FROM (SELECT area_interna, count(*) AS invoice_count, CAST(sum(amt) AS DECIMAL(28,4)) AS spend_usd
+        FROM (SELECT DISTINCT al.area_interna, e.fac, e.amt
+              FROM split_purchase_evidence e JOIN alert_windows al USING (anchor_invoice))
+        GROUP BY area_interna) m
+  JOIN (SELECT area_interna, count(DISTINCT alert_id) AS alert_count FROM alert_windows
+        GROUP BY area_interna) c USING (area_interna)""", ("split_purchase_evidence", "alert_windows"))

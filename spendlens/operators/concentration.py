@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import concentration_risk, favoritism_severity, hhi_label
+from spendlens.operators import sqltext as q
 from spendlens.operators.marts import auditable_rows
 from spendlens.operators.ranking import rank_within_groups
 
@@ -164,3 +165,77 @@ def repeat_favoritism(fact: DataFrame, min_periods: int = 2) -> DataFrame:
     return agg.filter(F.col("periodos_como_top") >= min_periods).withColumn(
         "favoritism_severity", favoritism_severity("periodos_como_top")
     )
+
+
+# Reference statements (DuckDB SQL over the raw tables) of the concentration jobs.
+q.register_view("concentration_by_area", """
+  SELECT area_interna, id_proveedor, supplier_name, category, spend_homogeneo, spend_usd,
+         invoice_count, periodos_activos, area_total_homogeneo, area_total_usd, area_invoices,
+         area_supplier_count,
+         CASE WHEN area_total_homogeneo = 0 THEN NULL
+              ELSE CAST(spend_homogeneo AS DOUBLE) / CAST(area_total_homogeneo AS DOUBLE) END
+           AS share_homogeneo,
+         CASE WHEN area_total_usd = 0 THEN NULL
+              ELSE CAST(spend_usd AS DOUBLE) / CAST(area_total_usd AS DOUBLE) END AS share_usd,
+         rank_area,
+         power(CASE WHEN area_total_homogeneo = 0 THEN NULL
+                    ELSE CAST(spend_homogeneo AS DOUBLE) / CAST(area_total_homogeneo AS DOUBLE) END, 2)
+           * 10000 AS hhi_comp,
+         rank_area = 1 AS is_top1, rank_area <= 5 AS is_top5,
+         rank_area = 1 AND CAST(spend_homogeneo AS DOUBLE) / CAST(area_total_homogeneo AS DOUBLE) > 0.40
+           AS flag_favoritism_40,
+         rank_area = 1 AND CAST(spend_homogeneo AS DOUBLE) / CAST(area_total_homogeneo AS DOUBLE) > 0.60
+           AS flag_favoritism_60
+  FROM (
+    SELECT *,
+      CAST(sum(spend_homogeneo) OVER (PARTITION BY area_interna) AS DECIMAL(36,9)) AS area_total_homogeneo,
+      CAST(sum(spend_usd) OVER (PARTITION BY area_interna) AS DECIMAL(28,4)) AS area_total_usd,
+      CAST(sum(invoice_count) OVER (PARTITION BY area_interna) AS BIGINT) AS area_invoices,
+      count(*) OVER (PARTITION BY area_interna) AS area_supplier_count,
+      CAST(row_number() OVER (PARTITION BY area_interna ORDER BY spend_homogeneo DESC NULLS LAST,
+                              id_proveedor ASC NULLS LAST) AS INT) AS rank_area
+    FROM (SELECT area_interna, id_proveedor, supplier_name, category,
+                 CAST(sum(monto_homogeneo_usd) AS DECIMAL(36,9)) AS spend_homogeneo,
+                 CAST(sum(monto_usd) AS DECIMAL(28,4)) AS spend_usd, count(*) AS invoice_count,
+                 count(DISTINCT periodo) AS periodos_activos
+          FROM audit_rows GROUP BY ALL)
+  )""", ("audit_rows",))
+
+q.register_view("hhi_by_area", """
+  SELECT area_interna, area_total_homogeneo, supplier_count, hhi_score,
+         top1_share, top1_supplier, top1_spend, top5_share, top5_spend,
+         CASE WHEN hhi_score > 2500 THEN 'RIESGO ALTO' WHEN hhi_score > 1500 THEN 'RIESGO MEDIO'
+              ELSE 'BAJO RIESGO' END AS concentration_risk,
+         CASE WHEN hhi_score > 2500 THEN 'Altamente Concentrado'
+              WHEN hhi_score > 1500 THEN 'Moderadamente Concentrado' ELSE 'Competitivo' END AS hhi_label
+  FROM (SELECT area_interna, max(area_total_homogeneo) AS area_total_homogeneo,
+               max(area_supplier_count) AS supplier_count, CAST(round(sum(hhi_comp)) AS DOUBLE) AS hhi_score,
+               max(share_homogeneo) FILTER (WHERE rank_area = 1) AS top1_share,
+               max(supplier_name) FILTER (WHERE rank_area = 1) AS top1_supplier,
+               max(spend_homogeneo) FILTER (WHERE rank_area = 1) AS top1_spend,
+               sum(share_homogeneo) FILTER (WHERE rank_area <= 5) AS top5_share,
+               CAST(sum(spend_homogeneo) FILTER (WHERE rank_area <= 5) AS DECIMAL(36,9)) AS top5_spend
+        FROM concentration_by_area GROUP BY area_interna)""", ("concentration_by_area",))
+
+q.register_view("period_top_supplier", """
+  SELECT area_interna, periodo, id_proveedor, supplier_name, category, periodo_spend,
+         CAST(1 AS INT) AS rank_periodo
+  FROM (SELECT *, row_number() OVER (PARTITION BY area_interna, periodo
+                                      ORDER BY periodo_spend DESC NULLS LAST, id_proveedor) AS rn
+        FROM (SELECT area_interna, periodo, id_proveedor, supplier_name, category,
+                     CAST(sum(monto_homogeneo_usd) AS DECIMAL(36,9)) AS periodo_spend
+              FROM fact_invoices WHERE monto_positivo AND fecha_ok AND fk_valido GROUP BY ALL))
+  WHERE rn = 1""", ("fact_invoices",))
+
+CONCENTRATION_BY_AREA_SQL = q.statement("SELECT * FROM concentration_by_area", ("concentration_by_area",))
+HHI_BY_AREA_SQL = q.statement("SELECT * FROM hhi_by_area", ("hhi_by_area",))
+PERIOD_TOP_SUPPLIER_SQL = q.statement("SELECT * FROM period_top_supplier", ("period_top_supplier",))
+REPEAT_FAVORITISM_SQL = q.statement("""
+  SELECT area_interna, id_proveedor, supplier_name, category, count(DISTINCT periodo) AS periodos_como_top,
+         CAST(sum(periodo_spend) AS DECIMAL(38,9)) AS gasto_total_como_top,
+         min(periodo) AS primer_periodo_top, max(periodo) AS ultimo_periodo_top,
+         CASE WHEN count(DISTINCT periodo) >= 6 THEN 'FAVORITISM SISTEMÁTICO'
+              WHEN count(DISTINCT periodo) >= 3 THEN 'FAVORITISM RECURRENTE' ELSE 'AISLADO' END
+           AS favoritism_severity
+  FROM period_top_supplier GROUP BY area_interna, id_proveedor, supplier_name, category
+  HAVING count(DISTINCT periodo) >= 2""", ("period_top_supplier",))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import clean_text
+from spendlens.operators import sqltext as q
+from spendlens.operators import staging  # registers the staged views
 from spendlens.operators.common import bounded_broadcast
 
 
@@ -98,3 +100,37 @@ def dim_time(cpi: DataFrame, fx: DataFrame) -> DataFrame:
         F.col("coeficiente").alias("deflation_coeff"),
         F.col("tipo_cambio").alias("tc_periodo"),
     )
+
+
+# Reference statements (DuckDB SQL over the raw tables) of the dimensions.
+q.register_view("dim_suppliers", """
+  SELECT id_proveedor AS supplier_key, id_proveedor, cuit, nombre AS supplier_name, provincia,
+         rubro AS category, rubro_raw AS category_raw, cuit_valido
+  FROM stg_proveedores""", ("stg_proveedores",))
+
+q.register_view("dim_categories", f"""
+  SELECT c.category, c.supplier_count, s.factibilidad, s.factibilidad_tier, s.kpi_min, s.kpi_max,
+         s.variacion, s.rubros IS NOT NULL AS tiene_savings_proy
+  FROM (SELECT rubro AS category, count(DISTINCT id_proveedor) AS supplier_count
+        FROM stg_proveedores GROUP BY rubro) c
+  LEFT JOIN stg_savings_proy s ON upper({q.trim('c.category')}) = upper({q.trim('s.rubros')})""",
+  ("stg_proveedores", "stg_savings_proy"))
+
+q.register_view("dim_areas", """
+  SELECT area_interna, CAST(row_number() OVER (ORDER BY area_interna) AS BIGINT) AS area_id
+  FROM (SELECT DISTINCT area_interna FROM stg_facturas WHERE area_interna IS NOT NULL)""",
+  ("stg_facturas",))
+
+q.register_view("dim_time", """
+  SELECT i.periodo_ipc AS periodo, CAST(date_trunc('month', i.fecha_ipc) AS DATE) AS month_date,
+         CAST(year(i.fecha_ipc) AS BIGINT) AS year, CAST(month(i.fecha_ipc) AS BIGINT) AS month_num,
+         monthname(i.fecha_ipc) AS month_name, strftime(i.fecha_ipc, '%Y-%m') AS year_month_label,
+         CAST(quarter(i.fecha_ipc) AS BIGINT) AS quarter_num,
+         'Q' || quarter(i.fecha_ipc) || ' ' || year(i.fecha_ipc) AS quarter_label,
+         i.ipc, i.ipc_fecha_max, i.coeficiente AS deflation_coeff, t.tipo_cambio AS tc_periodo
+  FROM stg_ipc i LEFT JOIN stg_tc t ON i.periodo_ipc = t.periodo""", ("stg_ipc", "stg_tc"))
+
+DIM_SUPPLIERS_SQL = q.statement("SELECT * FROM dim_suppliers", ("dim_suppliers",))
+DIM_CATEGORIES_SQL = q.statement("SELECT * FROM dim_categories", ("dim_categories",))
+DIM_AREAS_SQL = q.statement("SELECT * FROM dim_areas", ("dim_areas",))
+DIM_TIME_SQL = q.statement("SELECT * FROM dim_time", ("dim_time",))

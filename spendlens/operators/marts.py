@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators import currency  # registers the fact view
+from spendlens.operators import sqltext as q
+
 LIMIT_USD = 15000
 
 
@@ -89,3 +92,44 @@ def executive_kpi_summary_base(fact: DataFrame, limit_usd: float = LIMIT_USD) ->
         F.col("invoices_above_15k").alias("facturas_sobre_15k"),
         F.col("spend_above_15k_usd").alias("spend_sobre_15k_usd"),
     )
+
+
+# Reference statements (DuckDB SQL over the raw tables) of the marts.
+q.register_view("valid_fact", "SELECT * FROM fact_invoices WHERE monto_positivo AND fecha_ok",
+                ("fact_invoices",))
+
+SPEND_BY_CATEGORY_PERIOD_SQL = q.statement("""
+  SELECT category, periodo, year, year_month_label, quarter_label,
+         count(DISTINCT id_factura) AS invoice_count, count(DISTINCT id_proveedor) AS supplier_count,
+         CAST(sum(monto_usd) AS DECIMAL(28,4)) AS total_usd_nominal,
+         CAST(sum(monto_homogeneo_usd) AS DECIMAL(36,9)) AS total_homogeneo_usd,
+         CAST(avg(monto_usd) AS DOUBLE) AS avg_invoice_usd
+  FROM valid_fact GROUP BY ALL""", ("valid_fact",))
+
+SPEND_BY_AREA_SUPPLIER_SQL = q.statement("""
+  SELECT area_interna, id_proveedor, supplier_name, category,
+         count(DISTINCT id_factura) AS invoice_count,
+         CAST(sum(monto_usd) AS DECIMAL(28,4)) AS total_usd_nominal,
+         CAST(sum(monto_homogeneo_usd) AS DECIMAL(36,9)) AS total_homogeneo_usd,
+         min(fecha) AS primera_factura, max(fecha) AS ultima_factura,
+         count(DISTINCT periodo) AS periodos_activos
+  FROM valid_fact GROUP BY ALL""", ("valid_fact",))
+
+q.register_view("executive_kpi_summary", """
+  SELECT year, month_num, year_month_label, quarter_label,
+         count(DISTINCT id_factura) AS invoice_count, count(DISTINCT id_proveedor) AS supplier_count,
+         count(DISTINCT area_interna) AS area_count,
+         CAST(sum(monto_usd) AS DECIMAL(28,4)) AS raw_usd_spend,
+         CAST(sum(monto_homogeneo_usd) AS DECIMAL(36,9)) AS homogeneous_usd_spend,
+         CAST(avg(monto_usd) AS DOUBLE) AS avg_invoice_usd,
+         CAST(avg(monto_homogeneo_usd) AS DOUBLE) AS avg_invoice_homogeneo_usd,
+         CAST(count(*) FILTER (WHERE monto_usd > 15000) AS BIGINT) AS invoices_above_15k,
+         CAST(sum(monto_usd) FILTER (WHERE monto_usd > 15000) AS DECIMAL(28,4)) AS spend_above_15k_usd
+  FROM valid_fact GROUP BY ALL""", ("valid_fact",))
+
+EXECUTIVE_KPI_SUMMARY_SQL = q.statement("SELECT * FROM executive_kpi_summary", ("executive_kpi_summary",))
+EXECUTIVE_KPI_SUMMARY_BASE_SQL = q.statement("""
+  SELECT year, month_num, year_month_label, quarter_label, invoice_count, supplier_count, area_count,
+         raw_usd_spend, homogeneous_usd_spend, avg_invoice_usd,
+         invoices_above_15k AS facturas_sobre_15k, spend_above_15k_usd AS spend_sobre_15k_usd
+  FROM executive_kpi_summary""", ("executive_kpi_summary",))

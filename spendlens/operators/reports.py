@@ -92,7 +92,7 @@ def alert_report(alerts: DataFrame, suppliers_dim: DataFrame,
         F.sum("window_total_usd").alias("total_alerted_usd"),
         F.sum("excedente_usd").alias("total_excedente_usd"),
         F.count_distinct("id_proveedor").alias("suppliers_involucrados"),
-        F.avg("bypass_ratio").cast("double").alias("avg_bypass_ratio"),
+        F.avg(F.col("bypass_ratio").cast("double")).alias("avg_bypass_ratio"),
     )
 
 

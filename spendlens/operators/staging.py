@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import (
+    CANONICAL_CATEGORIES,
     canonical_category,
     clean_text,
     day_first_date,
@@ -24,6 +25,7 @@ from spendlens.functions import (
     tax_id_is_valid,
     title_case,
 )
+from spendlens.operators import sqltext as q
 from spendlens.operators.common import keep_smallest_per_key
 
 
@@ -138,7 +140,7 @@ def stage_price_index(raw: DataFrame) -> DataFrame:
         ipc_max.alias("ipc_fecha_max"),
         day_first_date("fecha_ipc_max").alias("fecha_ipc_max"),
         F.col("coeficiente").alias("coeficiente_raw"),
-        F.try_divide(ipc_max, ipc).cast("decimal(13,9)").alias("coeficiente"),
+        F.try_divide(ipc_max, ipc).try_cast("decimal(13,9)").alias("coeficiente"),
         run_timestamp().alias("etl_ts"),
     )
 
@@ -169,3 +171,97 @@ def stage_savings(raw: DataFrame) -> DataFrame:
         feasibility_tier(fact).alias("factibilidad_tier"),
         run_timestamp().alias("etl_ts"),
     )
+
+
+# Reference statements (DuckDB SQL over the raw tables) of what the staging jobs
+# return; the tests compare each job with its statement.
+
+_CANONICAL_CASE = (
+    "CASE upper(rubro) "
+    + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in CANONICAL_CATEGORIES.items())
+    + f" ELSE {q.initcap('rubro')} END"
+)
+
+q.register_view("stg_proveedores", f"""
+  SELECT id_proveedor, cuit, nombre, {q.initcap('provincia')} AS provincia,
+         {_CANONICAL_CASE} AS rubro, rubro AS rubro_raw,
+         CASE WHEN cuit IS NULL THEN NULL
+              ELSE regexp_full_match(cuit, '[0-9]{{2}}-[0-9]{{7,8}}-[0-9]') END AS cuit_valido,
+         current_timestamp AS etl_ts
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_proveedor ORDER BY cuit NULLS LAST,
+             nombre NULLS LAST, provincia NULLS LAST, rubro NULLS LAST) AS rn
+    FROM (SELECT {q.trim('id_proveedor')} AS id_proveedor, {q.trim('cuit')} AS cuit,
+                 {q.trim('nombre')} AS nombre, {q.trim('provincia')} AS provincia,
+                 {q.trim('rubro')} AS rubro
+          FROM proveedores WHERE NOT {q.blank('id_proveedor')})
+  ) WHERE rn = 1""")
+
+q.register_view("stg_facturas", f"""
+  SELECT b.id_factura, b.id_proveedor, b.monto_usd, b.area_interna, b.fecha_parsed, b.fecha_raw,
+         b.articulos, p.id_proveedor IS NOT NULL AS fk_valido,
+         coalesce(b.monto_usd > 0, false) AS monto_positivo, b.fecha_parsed IS NOT NULL AS fecha_ok,
+         {q.month_id('b.fecha_parsed')} AS periodo, current_timestamp AS etl_ts
+  FROM (
+    SELECT id_factura, id_proveedor, {q.locale_decimal('monto', 18, 4)} AS monto_usd, area_interna,
+           {q.day_first('fecha')} AS fecha_parsed, fecha AS fecha_raw, articulos
+    FROM (
+      SELECT *, row_number() OVER (PARTITION BY id_factura ORDER BY id_proveedor NULLS LAST,
+               monto NULLS LAST, area_interna NULLS LAST, fecha NULLS LAST, articulos NULLS LAST) AS rn
+      FROM (SELECT {q.trim('id_factura')} AS id_factura, {q.trim('id_proveedor')} AS id_proveedor,
+                   {q.trim('monto_usd')} AS monto, {q.trim('area_interna')} AS area_interna,
+                   {q.trim('fecha')} AS fecha, {q.trim('articulos')} AS articulos
+            FROM facturas WHERE NOT {q.blank('id_factura')})
+    ) WHERE rn = 1
+  ) b LEFT JOIN (SELECT id_proveedor FROM stg_proveedores) p ON b.id_proveedor = p.id_proveedor""",
+  ("stg_proveedores",))
+
+_IPC = q.scaled("ipc_v", 6)
+_IPC_MAX = q.scaled("ipc_max_v", 6)
+q.register_view("stg_ipc", f"""
+  SELECT periodo_ipc, fecha_ipc, ipc_v AS ipc, ipc_max_v AS ipc_fecha_max, fecha_ipc_max,
+         coeficiente_raw,
+         CASE WHEN ipc_v IS NULL OR ipc_max_v IS NULL OR ipc_v = 0 THEN NULL
+              ELSE TRY_CAST({q.unscale(q.half_up_div(_IPC_MAX, _IPC, 9), 9, 38)} AS DECIMAL(13,9))
+         END AS coeficiente,
+         current_timestamp AS etl_ts
+  FROM (
+    SELECT TRY_CAST({q.trim('periodo_ipc')} AS BIGINT) AS periodo_ipc,
+           CASE WHEN regexp_full_match({q.trim('fecha_ipc')},
+                     '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN TRY_CAST({q.trim('fecha_ipc')} AS TIMESTAMP) END AS fecha_ipc,
+           {q.locale_decimal('ipc', 18, 6)} AS ipc_v, {q.locale_decimal('ipc_fecha_max', 18, 6)} AS ipc_max_v,
+           {q.day_first('fecha_ipc_max')} AS fecha_ipc_max, coeficiente AS coeficiente_raw
+    FROM ipc WHERE periodo_ipc IS NOT NULL
+  )""")
+
+q.register_view("stg_tc", f"""
+  SELECT TRY_CAST({q.trim('periodo')} AS BIGINT) AS periodo,
+         {q.locale_decimal('tipo_cambio', 12, 4)} AS tipo_cambio,
+         {q.trim('tipo_cambio')} AS tipo_cambio_raw, current_timestamp AS etl_ts
+  FROM tc WHERE periodo IS NOT NULL""")
+
+q.register_view("stg_savings_proy", f"""
+  SELECT rubros, factibilidad, kpi_min, kpi_max, variacion,
+         CASE WHEN factibilidad = 1 THEN 'Éxito Asegurado'
+              WHEN factibilidad >= 0.7 THEN 'Alta Probabilidad'
+              WHEN factibilidad >= 0.3 THEN 'Dificultad Media-Alta'
+              ELSE 'Bloqueado' END AS factibilidad_tier,
+         current_timestamp AS etl_ts
+  FROM (
+    SELECT {q.initcap(q.trim('rubros'))} AS rubros, {q.locale_decimal('factibilidad', 13, 9)} AS factibilidad,
+           {q.locale_percent('kpi_min')} AS kpi_min, {q.locale_percent('kpi_max')} AS kpi_max,
+           {q.locale_percent('variacion')} AS variacion
+    FROM savings_proy WHERE rubros IS NOT NULL
+  )""")
+
+STAGED_SUPPLIERS_SQL = q.statement("SELECT * FROM stg_proveedores", ("stg_proveedores",))
+STAGED_INVOICES_SQL = q.statement("SELECT * FROM stg_facturas", ("stg_facturas",))
+STAGED_PRICE_INDEX_SQL = q.statement("SELECT * FROM stg_ipc", ("stg_ipc",))
+STAGED_FX_RATES_SQL = q.statement("SELECT * FROM stg_tc", ("stg_tc",))
+STAGED_SAVINGS_SQL = q.statement("SELECT * FROM stg_savings_proy", ("stg_savings_proy",))
+CATEGORY_SPELLINGS_SQL = q.statement(
+    "SELECT rubro_raw, min(rubro) AS category, count(*) AS supplier_count "
+    "FROM stg_proveedores GROUP BY rubro_raw",
+    ("stg_proveedores",),
+)
