@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import clean_text, is_blank
+from spendlens.operators import sqltext as q
+from spendlens.operators import audit  # registers the fact and alert views
 from spendlens.operators.common import bounded_broadcast, one_row
 from spendlens.operators.dimensions import match_key
 
@@ -379,3 +381,138 @@ def quality_report(raw: dict[str, DataFrame], staged: dict[str, DataFrame],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference statements (DuckDB SQL over the raw tables) of the checks.
+def _repeated_sql(source: str, key: str, table: str, column: str, needs=()) -> str:
+    return q.statement(f"""
+  SELECT 'PK_UNIQUENESS' AS check_type, '{table}' AS table_name, '{column}' AS column_name,
+         CAST(k AS VARCHAR) AS failing_value, count(*) AS row_count
+  FROM (SELECT {key} AS k FROM {source}) WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1""", needs)
+
+
+DQ_UNIQUE_SUPPLIERS_SQL = _repeated_sql(
+    f"proveedores WHERE NOT {q.blank('id_proveedor')}", q.trim("id_proveedor"), "proveedores",
+    "id_proveedor")
+DQ_UNIQUE_INVOICES_SQL = _repeated_sql(
+    f"facturas WHERE NOT {q.blank('id_factura')}", q.trim("id_factura"), "facturas", "id_factura")
+DQ_UNIQUE_CPI_SQL = _repeated_sql("stg_ipc", "periodo_ipc", "stg_ipc", "periodo_ipc", ("stg_ipc",))
+DQ_UNIQUE_FX_SQL = _repeated_sql("stg_tc", "periodo", "stg_tc", "periodo", ("stg_tc",))
+DQ_UNIQUE_SAVINGS_SQL = _repeated_sql("stg_savings_proy", "rubros", "stg_savings_proy", "rubros",
+                                      ("stg_savings_proy",))
+
+DQ_ORPHAN_INVOICES_SQL = q.statement("""
+  SELECT 'FK_INTEGRITY' AS check_type, 'stg_facturas' AS table_name, 'id_proveedor' AS column_name,
+         f.id_proveedor AS failing_value, count(*) AS orphaned_invoice_count
+  FROM stg_facturas f
+  WHERE f.id_proveedor IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM stg_proveedores p WHERE p.id_proveedor = f.id_proveedor)
+  GROUP BY f.id_proveedor""", ("stg_facturas", "stg_proveedores"))
+
+DQ_ORPHAN_SAVINGS_SQL = q.statement(f"""
+  SELECT 'FK_INTEGRITY' AS check_type, 'stg_savings_proy' AS table_name, 'rubros' AS column_name,
+         s.rubros AS failing_value, 'No matching rubro in proveedores' AS reason
+  FROM stg_savings_proy s
+  WHERE NOT EXISTS (SELECT 1 FROM stg_proveedores p
+                    WHERE upper({q.trim('p.rubro')}) = upper({q.trim('s.rubros')}))""",
+  ("stg_savings_proy", "stg_proveedores"))
+
+DQ_NULL_COUNTS_SQL = q.statement(
+    "SELECT * FROM (" + " UNION ALL ".join(
+        f"SELECT 'NULL_CHECK' AS check_type, 'stg_facturas' AS table_name, '{c}' AS field_name, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM stg_facturas"
+        for c in NULL_CHECK_FIELDS) + ") WHERE null_count > 0",
+    ("stg_facturas",),
+)
+
+DQ_AMOUNT_DOMAIN_SQL = q.statement("""
+  SELECT 'DOMAIN_CHECK' AS check_type, 'stg_facturas.monto_usd must be > 0' AS rule,
+         count(*) FILTER (WHERE monto_usd IS NULL OR monto_usd <= 0) AS failing_rows
+  FROM stg_facturas""", ("stg_facturas",))
+
+DQ_FEASIBILITY_DOMAIN_SQL = q.statement("""
+  SELECT 'DOMAIN_CHECK' AS check_type, 'stg_savings_proy.factibilidad must be in [0.0, 1.0]' AS rule,
+         rubros, factibilidad AS failing_value
+  FROM stg_savings_proy WHERE factibilidad IS NULL OR factibilidad < 0 OR factibilidad > 1""",
+  ("stg_savings_proy",))
+
+DQ_KPI_ORDER_SQL = q.statement("""
+  SELECT 'DOMAIN_CHECK' AS check_type, 'stg_savings_proy.kpi_min must be <= kpi_max' AS rule,
+         rubros, kpi_min, kpi_max
+  FROM stg_savings_proy WHERE kpi_min > kpi_max""", ("stg_savings_proy",))
+
+_FAILED = "count(*) FILTER (WHERE fecha_parsed IS NULL)"
+DQ_DATE_PARSE_RATE_SQL = q.statement(f"""
+  SELECT 'DATE_PARSE_CHECK' AS check_type, {_FAILED} AS failed_parses, count(*) AS total_rows,
+         CASE WHEN count(*) = 0 THEN NULL ELSE
+           CAST({q.unscale(q.half_up_div(f'CAST({_FAILED} AS HUGEINT) * 100', 'CAST(count(*) AS HUGEINT)', 2), 2, 20)}
+                AS DOUBLE) END AS pct_failed
+  FROM stg_facturas""", ("stg_facturas",))
+
+DQ_CPI_COEFFICIENT_SQL = q.statement("""
+  SELECT 'HOMOGENEOUS_CURRENCY_SANITY' AS check_type, periodo_ipc, ipc, ipc_fecha_max,
+         coeficiente AS coeficiente_recomputed,
+         CASE WHEN coeficiente < 1 THEN 'FAIL: coeff < 1 (base period should have coeff=1)'
+              WHEN coeficiente > 2.5 THEN 'WARN: coeff > 2.5 (high inflation signal - verify)'
+              ELSE 'OK' END AS status
+  FROM stg_ipc""", ("stg_ipc",))
+
+DQ_FX_COVERAGE_SQL = q.statement("""
+  SELECT 'TC_COVERAGE' AS check_type, f.periodo, count(*) AS invoice_count,
+         'No exchange rate record for this period' AS reason
+  FROM stg_facturas f
+  WHERE f.periodo IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_tc t WHERE t.periodo = f.periodo)
+  GROUP BY f.periodo""", ("stg_facturas", "stg_tc"))
+
+DQ_CPI_COVERAGE_SQL = q.statement("""
+  SELECT 'IPC_COVERAGE' AS check_type, f.periodo, count(*) AS invoice_count,
+         'No IPC record for this period' AS reason
+  FROM stg_facturas f
+  WHERE f.periodo IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_ipc i WHERE i.periodo_ipc = f.periodo)
+  GROUP BY f.periodo""", ("stg_facturas", "stg_ipc"))
+
+DQ_CURRENCY_SANITY_SQL = q.statement("""
+  SELECT 'HOMOGENEOUS_SANITY' AS check_type, periodo, count(*) AS invoice_count,
+         round(avg(monto_usd), 2) AS avg_raw_usd, round(avg(monto_homogeneo_usd), 2) AS avg_homogeneo_usd,
+         round(avg(monto_homogeneo_usd) / nullif(avg(monto_usd), 0), 4) AS ratio
+  FROM fact_invoices WHERE monto_positivo GROUP BY periodo""", ("fact_invoices",))
+
+DQ_SAVINGS_SPREAD_SQL = q.statement("""
+  SELECT 'SAVINGS_CONSISTENCY' AS check_type, rubros, kpi_min, kpi_max, variacion,
+         CAST(kpi_max - kpi_min AS DECIMAL(14,9)) AS expected_variacion,
+         CASE WHEN abs(variacion - (kpi_max - kpi_min)) > 0.0001 THEN 'FAIL: variacion mismatch'
+              ELSE 'OK' END AS status
+  FROM stg_savings_proy""", ("stg_savings_proy",))
+
+DQ_TAX_ID_FORMAT_SQL = q.statement(f"""
+  SELECT 'CUIT_FORMAT' AS check_type, cuit_valido AS cuit_formato_valido, count(*) AS supplier_count,
+         CAST({q.unscale(q.half_up_div('CAST(count(*) AS HUGEINT) * 100',
+                                       'CAST(sum(count(*)) OVER () AS HUGEINT)', 2), 2, 20)} AS DOUBLE) AS pct
+  FROM stg_proveedores GROUP BY cuit_valido""", ("stg_proveedores",))
+
+DQ_CATEGORY_DISTRIBUTION_SQL = q.statement("""
+  SELECT 'RUBRO_DISTRIBUTION' AS check_type, rubro AS category, count(*) AS supplier_count
+  FROM stg_proveedores GROUP BY rubro""", ("stg_proveedores",))
+
+DQ_ROW_RECONCILIATION_SQL = q.statement(
+    " UNION ALL ".join(
+        f"SELECT '{raw}' AS table_name, (SELECT count(*) FROM {raw}) AS raw_count, "
+        f"(SELECT count(*) FROM {stg}) AS stg_count"
+        for raw, stg in [("proveedores", "stg_proveedores"), ("facturas", "stg_facturas"),
+                         ("ipc", "stg_ipc"), ("tc", "stg_tc"), ("savings_proy", "stg_savings_proy")]
+    ),
+    ("stg_proveedores", "stg_facturas", "stg_ipc", "stg_tc", "stg_savings_proy"),
+)
+
+LOAD_GATE_SQL = q.statement("""
+  SELECT check_name, value,
+         CASE WHEN check_name IN ('fact_rows', 'alert_rows') THEN true ELSE value = 0 END AS passed
+  FROM (
+    SELECT 'duplicate_invoice_keys' AS check_name,
+           (SELECT count(*) FROM (SELECT id_factura FROM stg_facturas GROUP BY id_factura
+                                  HAVING count(*) > 1)) AS value
+    UNION ALL SELECT 'orphan_invoices', (SELECT count(*) FROM stg_facturas WHERE NOT fk_valido)
+    UNION ALL SELECT 'unparsed_dates', (SELECT count(*) FROM stg_facturas WHERE fecha_parsed IS NULL)
+    UNION ALL SELECT 'fact_rows', (SELECT count(*) FROM fact_invoices)
+    UNION ALL SELECT 'alert_rows', (SELECT count(*) FROM alert_windows))""",
+  ("stg_facturas", "fact_invoices", "alert_windows"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import TOP_CANDIDATE, candidacy_status
+from spendlens.operators import sqltext as q
 from spendlens.operators.common import bounded_broadcast
 from spendlens.operators.dimensions import match_key
 from spendlens.operators.marts import LIMIT_USD, valid_rows
@@ -148,3 +149,79 @@ def executive_savings_summary(candidates: DataFrame) -> DataFrame:
         top_sum("base_savings_usd", "decimal(38,0)").alias("total_base_savings"),
         top_sum("max_savings_usd", "decimal(38,0)").alias("total_max_savings"),
     )
+
+
+# Reference statements (DuckDB SQL over the raw tables) of the sourcing jobs.
+# Savings are exact: totals, feasibility and rates are scaled to integers of
+# 10^-9, multiplied, and rounded half-up to whole dollars.
+_E27 = "CAST('1000000000000000000000000000' AS HUGEINT)"
+
+
+def _savings_sql(rate_sum: str, halves: bool) -> str:
+    product = f"({q.scaled('total_homogeneo', 9)} * {q.scaled('factibilidad', 9)} * ({rate_sum}))"
+    divisor = f"({_E27} * 2)" if halves else _E27
+    return f"CAST({q.half_up_div(product, divisor, 0)} AS DECIMAL(38,0))"
+
+
+q.register_view("category_metrics", """
+  SELECT category, count(DISTINCT id_factura) AS invoice_count,
+         count(DISTINCT id_proveedor) AS distinct_suppliers, count(DISTINCT area_interna) AS distinct_areas,
+         CAST(sum(monto_usd) AS DECIMAL(28,4)) AS total_usd,
+         CAST(sum(monto_homogeneo_usd) AS DECIMAL(36,9)) AS total_homogeneo,
+         CAST(avg(monto_homogeneo_usd) AS DOUBLE) AS avg_invoice_homogeneo,
+         max(monto_usd) AS max_invoice_usd,
+         CAST(count(*) FILTER (WHERE monto_usd > 15000) AS BIGINT) AS facturas_sobre_umbral
+  FROM valid_fact GROUP BY category""", ("valid_fact",))
+
+q.register_view("savings_scenarios", f"""
+  SELECT m.*, s.factibilidad, s.factibilidad_tier, s.kpi_min, s.kpi_max,
+         {_savings_sql(q.scaled('kpi_min', 9), False)} AS min_savings_usd,
+         {_savings_sql(q.scaled('kpi_min', 9) + ' + ' + q.scaled('kpi_max', 9), True)} AS base_savings_usd,
+         {_savings_sql(q.scaled('kpi_max', 9), False)} AS max_savings_usd
+  FROM category_metrics m
+  LEFT JOIN stg_savings_proy s ON upper({q.trim('m.category')}) = upper({q.trim('s.rubros')})""",
+  ("category_metrics", "stg_savings_proy"))
+
+q.register_view("sourcing_candidates", """
+  SELECT category, CAST(dense_rank() OVER (ORDER BY composite DESC NULLS LAST) AS INT) AS candidate_rank,
+         CASE WHEN eligible AND dense_rank() OVER (ORDER BY composite DESC NULLS LAST) <= 3
+                THEN 'TOP CANDIDATO ACUERDO MARCO'
+              WHEN eligible AND dense_rank() OVER (ORDER BY composite DESC NULLS LAST) <= 6
+                THEN 'CANDIDATO SECUNDARIO'
+              ELSE 'NO PRIORIZADO' END AS candidacy_status,
+         invoice_count, distinct_suppliers, distinct_areas, eligible, total_usd, total_homogeneo,
+         max_invoice_usd, facturas_sobre_umbral, factibilidad_tier, min_savings_usd, base_savings_usd,
+         max_savings_usd, freq_score, dispersion_score, savings_score,
+         round(composite, 4) AS composite_score, current_timestamp AS etl_ts
+  FROM (
+    SELECT *, 0.4 * freq_score + 0.3 * dispersion_score + 0.3 * coalesce(savings_score, 0.0) AS composite
+    FROM (
+      SELECT *, distinct_suppliers > 20 AS eligible,
+        CAST(invoice_count AS DOUBLE) / nullif(CAST(max(invoice_count) OVER () AS DOUBLE), 0) AS freq_score,
+        CAST(distinct_suppliers AS DOUBLE) / nullif(CAST(max(distinct_suppliers) OVER () AS DOUBLE), 0)
+          AS dispersion_score,
+        CAST(base_savings_usd AS DOUBLE) / nullif(CAST(max(base_savings_usd) OVER () AS DOUBLE), 0)
+          AS savings_score
+      FROM savings_scenarios))""", ("savings_scenarios",))
+
+CATEGORY_METRICS_SQL = q.statement("SELECT * FROM category_metrics", ("category_metrics",))
+SAVINGS_SCENARIOS_SQL = q.statement(
+    "SELECT category, total_homogeneo, factibilidad, factibilidad_tier, kpi_min, kpi_max, "
+    "min_savings_usd, base_savings_usd, max_savings_usd FROM savings_scenarios",
+    ("savings_scenarios",),
+)
+SOURCING_CANDIDATES_SQL = q.statement("SELECT * FROM sourcing_candidates", ("sourcing_candidates",))
+EXECUTIVE_SAVINGS_SUMMARY_SQL = q.statement("""
+  SELECT count(DISTINCT category) AS total_categories,
+         CAST(count(*) FILTER (WHERE candidacy_status = 'TOP CANDIDATO ACUERDO MARCO') AS BIGINT)
+           AS top_candidates,
+         CAST(sum(total_homogeneo) AS DECIMAL(38,9)) AS total_addressable_spend,
+         CAST(coalesce(sum(total_homogeneo) FILTER (WHERE candidacy_status = 'TOP CANDIDATO ACUERDO MARCO'), 0)
+              AS DECIMAL(38,9)) AS candidate_spend,
+         CAST(coalesce(sum(min_savings_usd) FILTER (WHERE candidacy_status = 'TOP CANDIDATO ACUERDO MARCO'), 0)
+              AS DECIMAL(38,0)) AS total_min_savings,
+         CAST(coalesce(sum(base_savings_usd) FILTER (WHERE candidacy_status = 'TOP CANDIDATO ACUERDO MARCO'), 0)
+              AS DECIMAL(38,0)) AS total_base_savings,
+         CAST(coalesce(sum(max_savings_usd) FILTER (WHERE candidacy_status = 'TOP CANDIDATO ACUERDO MARCO'), 0)
+              AS DECIMAL(38,0)) AS total_max_savings
+  FROM sourcing_candidates""", ("sourcing_candidates",))

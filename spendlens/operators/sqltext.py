@@ -36,6 +36,8 @@ def statement(select: str, needs: tuple[str, ...]) -> str:
 
     for n in needs:
         visit(n)
+    if not order:
+        return select.strip()
     ctes = ",\n".join(f"{n} AS (\n{_VIEWS[n][0]}\n)" for n in order)
     return f"WITH {ctes}\n{select}"
 
