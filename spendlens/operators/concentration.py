@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import concentration_risk, favoritism_severity, hhi_label
+from spendlens.operators import audit  # registers the auditable-rows view
 from spendlens.operators import sqltext as q
 from spendlens.operators.marts import auditable_rows
 from spendlens.operators.ranking import rank_within_groups

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import TOP_CANDIDATE
+from spendlens.operators import sqltext as q
+from spendlens.operators import concentration, quality, sourcing  # register their views
 from spendlens.operators.common import one_row
 from spendlens.operators.marts import LIMIT_USD, valid_rows
 
@@ -202,13 +204,13 @@ def headline_kpis(fact: DataFrame, alerts: DataFrame, alerted_distinct: DataFram
     output row needs no join.
     """
     valid = valid_rows(fact)
-    hom = valid.select(F.sum("monto_homogeneo_usd").cast("decimal(38,9)")).scalar()
-    raw = valid.select(F.sum("monto_usd").cast("decimal(38,9)")).scalar()
+    hom = valid.select(F.sum("monto_homogeneo_usd")).scalar()
+    raw = valid.select(F.sum("monto_usd")).scalar()
     return one_row(
         fact,
         invoices=valid.select(F.count_distinct("invoice_key")).scalar(),
         active_suppliers=valid.filter(F.col("fk_valido")).select(F.count_distinct("id_proveedor")).scalar(),
-        homogeneous_spend=hom,
+        homogeneous_spend=hom.cast("decimal(38,9)"),
         inflation_gap=(hom - raw).cast("decimal(38,9)"),
         alerts=alerts.select(F.count(F.lit(1))).scalar(),
         critical_alerts=alerts.select(F.count_if(F.col("severity") == "CRÍTICO")).scalar(),
@@ -216,3 +218,77 @@ def headline_kpis(fact: DataFrame, alerts: DataFrame, alerted_distinct: DataFram
         top_category=candidates.filter(F.col("candidate_rank") == 1).select(F.min("category")).scalar(),
         base_savings=savings_summary.select(F.col("total_base_savings")).scalar(),
     )
+
+
+# Reference statements (DuckDB SQL over the raw tables) of the reports.
+SPEND_REPORT_SQL = q.statement("""
+  SELECT f.category, f.area_interna, f.year, count(DISTINCT f.invoice_key) AS invoice_count,
+         count(DISTINCT f.id_proveedor) AS supplier_count,
+         CAST(sum(f.monto_usd) AS DECIMAL(28,4)) AS raw_usd_spend,
+         CAST(sum(f.monto_homogeneo_usd) AS DECIMAL(36,9)) AS homogeneous_usd_spend,
+         CAST(avg(f.monto_usd) AS DOUBLE) AS avg_invoice_usd,
+         CAST(avg(f.monto_homogeneo_usd) AS DOUBLE) AS avg_invoice_homogeneo,
+         max(f.monto_usd) AS max_invoice_usd,
+         count(DISTINCT f.invoice_key) FILTER (WHERE f.monto_usd > 15000) AS invoices_sobre_15k,
+         CAST(count(DISTINCT f.invoice_key) FILTER (WHERE f.monto_usd > 15000) AS DOUBLE)
+           / CAST(count(DISTINCT f.invoice_key) AS DOUBLE) AS pct_sobre_15k,
+         CAST(sum(f.monto_homogeneo_usd) - sum(f.monto_usd) AS DECIMAL(38,9)) AS gap_nominal_vs_homogeneo,
+         count(DISTINCT s.supplier_key) AS registered_suppliers,
+         count(DISTINCT f.area_interna) AS area_count
+  FROM fact_invoices f LEFT JOIN dim_suppliers s ON f.id_proveedor = s.id_proveedor
+  GROUP BY f.category, f.area_interna, f.year""", ("fact_invoices", "dim_suppliers"))
+
+ALERT_REPORT_SQL = q.statement("""
+  SELECT s.provincia, a.severity, count(DISTINCT a.alert_id) AS alert_count,
+         CAST(sum(a.window_total_usd) AS DECIMAL(38,4)) AS total_alerted_usd,
+         CAST(sum(a.excedente_usd) AS DECIMAL(38,4)) AS total_excedente_usd,
+         count(DISTINCT a.id_proveedor) AS suppliers_involucrados,
+         avg(CAST(a.bypass_ratio AS DOUBLE)) AS avg_bypass_ratio
+  FROM alert_windows a LEFT JOIN dim_suppliers s ON a.id_proveedor = s.id_proveedor
+  GROUP BY s.provincia, a.severity""", ("alert_windows", "dim_suppliers"))
+
+CONCENTRATION_REPORT_SQL = q.statement("""
+  SELECT s.provincia, count(DISTINCT c.area_interna) FILTER (WHERE c.flag_favoritism_40) AS count_favoritism,
+         count(*) AS supplier_rows, CAST(sum(c.spend_homogeneo) AS DECIMAL(38,9)) AS spend_homogeneo
+  FROM concentration_by_area c LEFT JOIN dim_suppliers s ON c.id_proveedor = s.id_proveedor
+  GROUP BY s.provincia""", ("concentration_by_area", "dim_suppliers"))
+
+HHI_REPORT_SQL = q.statement("""
+  SELECT hhi_label, count(*) AS area_count, avg(hhi_score) AS avg_hhi,
+         count(DISTINCT area_interna) FILTER (WHERE concentration_risk = 'RIESGO ALTO') AS areas_alto_riesgo
+  FROM hhi_by_area GROUP BY hhi_label""", ("hhi_by_area",))
+
+SOURCING_REPORT_SQL = q.statement("""
+  SELECT candidacy_status, count(*) AS categories,
+         CAST(sum(min_savings_usd) FILTER (WHERE candidacy_status = 'TOP CANDIDATO ACUERDO MARCO')
+              AS DECIMAL(38,0)) AS total_min_savings,
+         CAST(sum(base_savings_usd) FILTER (WHERE candidacy_status = 'TOP CANDIDATO ACUERDO MARCO')
+              AS DECIMAL(38,0)) AS total_base_savings,
+         CAST(sum(max_savings_usd) FILTER (WHERE candidacy_status = 'TOP CANDIDATO ACUERDO MARCO')
+              AS DECIMAL(38,0)) AS total_max_savings,
+         count(DISTINCT category) FILTER (WHERE candidacy_status = 'TOP CANDIDATO ACUERDO MARCO')
+           AS candidate_count
+  FROM sourcing_candidates GROUP BY candidacy_status""", ("sourcing_candidates",))
+
+SPEND_BY_WEEK_SQL = q.statement("""
+  SELECT CAST(date_trunc('week', fecha) AS DATE) AS bucket_start, CAST(NULL AS INT) AS month_num,
+         count(DISTINCT invoice_key) AS invoice_count,
+         CAST(sum(monto_usd) AS DECIMAL(28,4)) AS raw_usd_spend,
+         CAST(sum(monto_homogeneo_usd) AS DECIMAL(36,9)) AS homogeneous_usd_spend
+  FROM fact_invoices WHERE fecha IS NOT NULL GROUP BY 1""", ("fact_invoices",))
+
+HEADLINE_KPIS_SQL = q.statement("""
+  SELECT (SELECT count(DISTINCT invoice_key) FROM valid_fact) AS invoices,
+         (SELECT count(DISTINCT id_proveedor) FROM valid_fact WHERE fk_valido) AS active_suppliers,
+         (SELECT CAST(sum(monto_homogeneo_usd) AS DECIMAL(38,9)) FROM valid_fact) AS homogeneous_spend,
+         (SELECT CAST(sum(monto_homogeneo_usd) - sum(monto_usd) AS DECIMAL(38,9)) FROM valid_fact)
+           AS inflation_gap,
+         (SELECT count(*) FROM alert_windows) AS alerts,
+         (SELECT count(*) FROM alert_windows WHERE severity = 'CRÍTICO') AS critical_alerts,
+         (SELECT CAST(sum(amt) AS DECIMAL(38,4)) FROM (
+            SELECT DISTINCT e.fac, e.amt FROM split_purchase_evidence e)) AS spend_under_alert,
+         (SELECT min(category) FROM sourcing_candidates WHERE candidate_rank = 1) AS top_category,
+         (SELECT CAST(coalesce(sum(base_savings_usd) FILTER (
+                   WHERE candidacy_status = 'TOP CANDIDATO ACUERDO MARCO'), 0) AS DECIMAL(38,0))
+            FROM sourcing_candidates) AS base_savings""",
+  ("valid_fact", "alert_windows", "split_purchase_evidence", "sourcing_candidates"))
