@@ -307,10 +307,16 @@ def load_gate(invoices: DataFrame, fact: DataFrame, alerts: DataFrame) -> DataFr
     The gate reports; it does not raise.
     """
     dupes = invoices.groupBy("id_factura").count().filter(F.col("count") > 1)
+    inv = invoices.agg(
+        F.struct(
+            F.count_if(~F.col("fk_valido")).alias("orphans"),
+            F.count_if(F.col("fecha_parsed").isNull()).alias("unparsed"),
+        )
+    ).scalar()
     values = {
         "duplicate_invoice_keys": dupes.select(F.count(F.lit(1))).scalar(),
-        "orphan_invoices": invoices.select(F.count_if(~F.col("fk_valido"))).scalar(),
-        "unparsed_dates": invoices.select(F.count_if(F.col("fecha_parsed").isNull())).scalar(),
+        "orphan_invoices": inv["orphans"],
+        "unparsed_dates": inv["unparsed"],
         "fact_rows": fact.select(F.count(F.lit(1))).scalar(),
         "alert_rows": alerts.select(F.count(F.lit(1))).scalar(),
     }

@@ -200,20 +200,33 @@ def headline_kpis(fact: DataFrame, alerts: DataFrame, alerted_distinct: DataFram
                   candidates: DataFrame, savings_summary: DataFrame) -> DataFrame:
     """The dashboard headline figures in one row.
 
-    Each figure is an uncorrelated scalar subquery over its own table, so the one
+    Figures over the same table come from one aggregate (a struct-valued scalar
+    subquery), so the fact and the alerts are each scanned once and the one
     output row needs no join.
     """
     valid = valid_rows(fact)
-    hom = valid.select(F.sum("monto_homogeneo_usd")).scalar()
-    raw = valid.select(F.sum("monto_usd")).scalar()
+    f = valid.agg(
+        F.struct(
+            F.count_distinct("invoice_key").alias("invoices"),
+            F.count_distinct(F.when(F.col("fk_valido"), F.col("id_proveedor"))).alias("active"),
+            F.sum("monto_homogeneo_usd").alias("hom"),
+            F.sum("monto_usd").alias("raw"),
+        )
+    ).scalar()
+    a = alerts.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("severity") == "CRÍTICO").alias("critical"),
+        )
+    ).scalar()
     return one_row(
         fact,
-        invoices=valid.select(F.count_distinct("invoice_key")).scalar(),
-        active_suppliers=valid.filter(F.col("fk_valido")).select(F.count_distinct("id_proveedor")).scalar(),
-        homogeneous_spend=hom.cast("decimal(38,9)"),
-        inflation_gap=(hom - raw).cast("decimal(38,9)"),
-        alerts=alerts.select(F.count(F.lit(1))).scalar(),
-        critical_alerts=alerts.select(F.count_if(F.col("severity") == "CRÍTICO")).scalar(),
+        invoices=f["invoices"],
+        active_suppliers=f["active"],
+        homogeneous_spend=f["hom"].cast("decimal(38,9)"),
+        inflation_gap=(f["hom"] - f["raw"]).cast("decimal(38,9)"),
+        alerts=a["n"],
+        critical_alerts=a["critical"],
         spend_under_alert=alerted_distinct.select(F.sum("spend_usd").cast("decimal(38,4)")).scalar(),
         top_category=candidates.filter(F.col("candidate_rank") == 1).select(F.min("category")).scalar(),
         base_savings=savings_summary.select(F.col("total_base_savings")).scalar(),
