@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.sources.tables import storage_root
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -22,11 +24,17 @@ def rank_within_groups(df: DataFrame, groups: list[str], order: list[Column],
     """Add ``name``: 1, 2, ... within each group in ``order``, which must be total.
 
     The order must break all ties (end it with a unique column) so that the
-    numbering is deterministic and the same on a recomputed partition.
+    numbering is deterministic. The numbered rows are checkpointed eagerly, so
+    calling this runs one job.
     """
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     sorted_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     numbered = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
+    # Both uses below must see the same partitions. A recomputed range exchange
+    # samples its bounds again, so the numbered rows are stored once in the
+    # shared checkpoint folder (this also cuts the lineage).
+    storage_root(df.sparkSession)
+    numbered = numbered.checkpoint(eager=True)
     numbered = numbered.withColumns(
         {
             "_part": F.shiftright("_mid", _PART_BITS),
