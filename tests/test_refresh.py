@@ -1,3 +1,5 @@
+import contextlib
+import io
 import os
 import tempfile
 
@@ -54,5 +56,9 @@ def test_partitioned_write_prunes_by_month(spark, sf001):
     assert stored.count() == fact.count()
     month = spark.read.parquet(os.path.join(out, "fact_invoices")).filter(F.col("periodo") == 202501)
     assert month.count() == fact.filter(F.col("periodo") == 202501).count()
-    assert month.inputFiles() and all("periodo=202501" in f for f in month.inputFiles())
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        month.explain()
+    scan = [line for line in plan.getvalue().splitlines() if "PartitionFilters" in line]
+    assert scan and "202501" in scan[0]
     assert stored.filter(F.col("periodo").isNull()).count() == fact.filter(F.col("periodo").isNull()).count()
