@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from spendlens.functions import alert_severity
 from spendlens.operators import sqltext as q
 from spendlens.operators.marts import LIMIT_USD, auditable_rows
-from spendlens.operators.ranking import rank_within_groups
 
 KEY = ["id_proveedor", "area_interna"]
 
@@ -125,8 +124,8 @@ def split_purchase_evidence(fact: DataFrame, threshold: float = LIMIT_USD, days:
     equi-joined to the invoices of those days, so no pair outside a window is ever
     formed. A member's position is the number of members on earlier days of the
     window (a running sum over at most ``days`` rows per alert) plus its rank
-    within its own day, numbered by a range-partitioned sort so that a hot
-    supplier-day is spread over several tasks.
+    within its own day: a window over one supplier, department and calendar day,
+    run only over the days that belong to some alert window.
     """
     rows = audit_rows(fact)
     if alerts is None:
@@ -146,16 +145,17 @@ def split_purchase_evidence(fact: DataFrame, threshold: float = LIMIT_USD, days:
     alert_days = alert_days.withColumn(
         "_before", F.coalesce(F.sum("day_count").over(w_alert), F.lit(0))
     )
-    members = rank_within_groups(
+    alert_keys = alert_days.select(*KEY, "dt").distinct()
+    w_day = Window.partitionBy(*KEY, "dt").orderBy("fac")
+    members = (
         rows.select(
             *KEY,
             F.col("fecha").alias("dt"),
             F.col("id_factura").alias("fac"),
             F.col("monto_usd").alias("amt"),
-        ),
-        [*KEY, "dt"],
-        [F.col("fac").asc()],
-        "_in_day",
+        )
+        .join(alert_keys, [*KEY, "dt"], "left_semi")
+        .withColumn("_in_day", F.row_number().over(w_day))
     )
     joined = alert_days.join(members, [*KEY, "dt"], "inner")
     return joined.select(
