@@ -171,14 +171,15 @@ def partitioned_invoice_write(spark: SparkSession, root: str, out: str | None =
     the fact back from storage.
 
     Reading one ``periodo`` prunes to that month's folder; rows without a month
-    sit in their own partition. The folders are replaced on every run.
+    sit in their own partition. Each run writes a new version folder and reads
+    that one back.
     """
     out = (out or f"{warehouse_root(spark)}/{prefix}partitioned").rstrip("/")
     lay = Layers.read(spark, root)
     write_partitioned(lay.invoices, f"{out}/stg_facturas", "periodo",
                       ("id_proveedor", "area_interna"), tiebreak="id_factura")
     fact = lay.fact
-    write_partitioned(fact, f"{out}/fact_invoices", "periodo",
-                      ("id_proveedor", "area_interna", "category"), tiebreak="id_factura")
-    stored = spark.read.schema(fact.schema).parquet(f"{out}/fact_invoices")
+    stored_at = write_partitioned(fact, f"{out}/fact_invoices", "periodo",
+                                  ("id_proveedor", "area_interna", "category"), tiebreak="id_factura")
+    stored = spark.read.schema(fact.schema).parquet(stored_at)
     return stored.select(*PARTITIONED_COLUMNS)

@@ -1,12 +1,17 @@
 """Publishing tables into the four layers: raw, staging, mart and audit.
 
-Each layer is a catalog database. Tables are replaced in full on every run, so a
-rerun after a failure simply rewrites them. Summary views are catalog views over
-the published tables.
+Each layer is a catalog database. Every publish writes the table's rows into a
+new version folder and points the catalog entry at it, so a table is replaced in
+full on every run while nothing already stored is deleted: readers always see
+the latest complete version, and earlier versions stay until an operator
+retires them. Summary views are session views over the published tables.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("raw", "staging", "mart", "audit")
@@ -53,15 +58,21 @@ def table_path(root: str, layer: str, name: str, prefix: str = DEFAULT_PREFIX) -
     return f"{root.rstrip('/')}/{layer_database(layer, prefix)}/{name}"
 
 
+def new_version() -> str:
+    """A fresh, time-ordered folder name for one write."""
+    return f"v={time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
 def publish_table(df: DataFrame, layer: str, name: str, root: str, description: str | None = None,
                   prefix: str = DEFAULT_PREFIX, partition_by: str | None = None,
                   cluster_by: tuple[str, ...] = (), tiebreak: str | None = None) -> str:
     """Create the layer if absent and replace ``layer.name`` with ``df``.
 
-    The table is stored as Parquet under ``root`` and registered in the catalog,
-    so a rerun, even from a new session, replaces the same files. With
-    ``partition_by`` the rows are written month-partitioned and clustered as in
-    ``write_partitioned``. Returns the qualified table name.
+    The rows are stored as Parquet in a new version folder under
+    ``root/<layer>/<name>`` and the catalog entry is (re)created over it; the
+    previous version's files are left in place. With ``partition_by`` the rows
+    are written month-partitioned and clustered as in ``write_partitioned``.
+    Returns the qualified table name.
     """
     spark = df.sparkSession
     db = ensure_layer(spark, layer, prefix)
@@ -69,9 +80,10 @@ def publish_table(df: DataFrame, layer: str, name: str, root: str, description:
     if partition_by:
         cols = [partition_by, *cluster_by] + ([tiebreak] if tiebreak else [])
         df = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    writer = df.write.mode("overwrite").format("parquet").option(
-        "path", table_path(root, layer, name, prefix)
-    )
+    location = f"{table_path(root, layer, name, prefix)}/{new_version()}"
+    # The location is new, so "overwrite" only replaces the catalog entry: the
+    # previous external table is unregistered, its files stay where they are.
+    writer = df.write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.saveAsTable(qualified)
@@ -89,7 +101,7 @@ def publish_view(df: DataFrame, name: str) -> str:
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "periodo",
                       cluster_cols: tuple[str, ...] = ("id_proveedor", "area_interna"),
-                      tiebreak: str | None = None) -> None:
+                      tiebreak: str | None = None) -> str:
     """Write ``df`` partitioned by month and sorted by the cluster columns within files.
 
     Rows are range-partitioned on (month, cluster columns, tiebreak), so each task
@@ -97,14 +109,18 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "periodo",
     Parquet min/max statistics then let readers skip row groups on supplier and area
     filters, and month filters prune whole folders. The unique ``tiebreak`` column
     lets the range partitioner split a supplier that holds a large share of a month.
-    Rows with a null month land in the default null partition. The folder is
-    replaced.
+    Rows with a null month land in the default null partition.
+
+    Each call writes a new version folder under ``path`` and returns it; the
+    newest version is the current contents and earlier ones are not deleted.
     """
     cols = [partition_col, *cluster_cols] + ([tiebreak] if tiebreak else [])
+    target = f"{path.rstrip('/')}/{new_version()}"
     (
         df.repartitionByRange(*cols)
         .sortWithinPartitions(*cols)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(partition_col)
-        .parquet(path)
+        .parquet(target)
     )
+    return target
