@@ -253,7 +253,7 @@ def alerted_invoices_distinct(fact: DataFrame, threshold: float = LIMIT_USD, day
     )
 
 
-# Reference statements (DuckDB SQL over the raw tables) of the audit jobs. The
+# Checking statements (DuckDB SQL over the raw tables) of the audit jobs. The
 # rolling window is written as a self-join on supplier, department and a date
 # range, which also checks the per-day window rewrite above.
 q.register_view("audit_rows", """

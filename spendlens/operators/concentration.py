@@ -168,7 +168,7 @@ def repeat_favoritism(fact: DataFrame, min_periods: int = 2) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB SQL over the raw tables) of the concentration jobs.
+# Checking statements (DuckDB SQL over the raw tables) of the concentration jobs.
 q.register_view("concentration_by_area", """
   SELECT area_interna, id_proveedor, supplier_name, category, spend_homogeneo, spend_usd,
          invoice_count, periodos_activos, area_total_homogeneo, area_total_usd, area_invoices,

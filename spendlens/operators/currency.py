@@ -153,7 +153,7 @@ def currency_factors(cpi: DataFrame, fx: DataFrame, base_period: int = 202602,
     ).orderBy(F.col("periodo_ipc").desc())
 
 
-# Reference statements (DuckDB SQL over the raw tables) of the fact and factors.
+# Checking statements (DuckDB SQL over the raw tables) of the fact and factors.
 # Division is exact half-up on scaled integers; products of decimals are exact.
 _DEFLATED = "CAST(CAST(f.monto_usd * f.tc_periodo AS DECIMAL(24,8)) * f.deflation_coeff AS DECIMAL(26,9))"
 _HOMOGENEOUS = q.unscale(

@@ -102,7 +102,7 @@ def dim_time(cpi: DataFrame, fx: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB SQL over the raw tables) of the dimensions.
+# Checking statements (DuckDB SQL over the raw tables) of the dimensions.
 q.register_view("dim_suppliers", """
   SELECT id_proveedor AS supplier_key, id_proveedor, cuit, nombre AS supplier_name, provincia,
          rubro AS category, rubro_raw AS category_raw, cuit_valido

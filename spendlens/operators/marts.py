@@ -94,7 +94,7 @@ def executive_kpi_summary_base(fact: DataFrame, limit_usd: float = LIMIT_USD) ->
     )
 
 
-# Reference statements (DuckDB SQL over the raw tables) of the marts.
+# Checking statements (DuckDB SQL over the raw tables) of the marts.
 q.register_view("valid_fact", "SELECT * FROM fact_invoices WHERE monto_positivo AND fecha_ok",
                 ("fact_invoices",))
 

@@ -389,7 +389,7 @@ def quality_report(raw: dict[str, DataFrame], staged: dict[str, DataFrame],
     return out
 
 
-# Reference statements (DuckDB SQL over the raw tables) of the checks.
+# Checking statements (DuckDB SQL over the raw tables) of the checks.
 def _repeated_sql(source: str, key: str, table: str, column: str, needs=()) -> str:
     return q.statement(f"""
   SELECT 'PK_UNIQUENESS' AS check_type, '{table}' AS table_name, '{column}' AS column_name,

@@ -233,7 +233,7 @@ def headline_kpis(fact: DataFrame, alerts: DataFrame, alerted_distinct: DataFram
     )
 
 
-# Reference statements (DuckDB SQL over the raw tables) of the reports.
+# Checking statements (DuckDB SQL over the raw tables) of the reports.
 SPEND_REPORT_SQL = q.statement("""
   SELECT f.category, f.area_interna, f.year, count(DISTINCT f.invoice_key) AS invoice_count,
          count(DISTINCT f.id_proveedor) AS supplier_count,

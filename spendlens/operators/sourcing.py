@@ -151,7 +151,7 @@ def executive_savings_summary(candidates: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB SQL over the raw tables) of the sourcing jobs.
+# Checking statements (DuckDB SQL over the raw tables) of the sourcing jobs.
 # Savings are exact: totals, feasibility and rates are scaled to integers of
 # 10^-9, multiplied, and rounded half-up to whole dollars.
 _E27 = "CAST('1000000000000000000000000000' AS HUGEINT)"

@@ -1,7 +1,7 @@
 """DuckDB statements of what the jobs return, used to test them independently.
 
 Each job module registers the tables it computes as named SQL views over the raw
-tables (``register_view``) and builds its reference statements with
+tables (``register_view``) and builds its checking statements with
 ``statement``, which prepends the views a statement needs, in dependency order,
 as one ``WITH`` clause. The helpers below write the per-value rules (trimming,
 title case, locale numbers, day-first dates, half-up division) in DuckDB SQL.

@@ -173,7 +173,7 @@ def stage_savings(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB SQL over the raw tables) of what the staging jobs
+# Checking statements (DuckDB SQL over the raw tables) of what the staging jobs
 # return; the tests compare each job with its statement.
 
 _CANONICAL_CASE = (

@@ -32,7 +32,7 @@ def _case(lay: Layers, name: str):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_audit_jobs_match_reference_sql(spark, folder, name):
+def test_audit_jobs_match_their_statements(spark, folder, name):
     root = os.path.join(data_root(), folder)
     df, sql = _case(Layers.read(spark, root), name)
     assert_same(df, sql, root)

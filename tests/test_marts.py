@@ -35,7 +35,7 @@ NAMES = [
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_marts_match_reference_sql(spark, folder, name):
+def test_marts_match_their_statements(spark, folder, name):
     root = os.path.join(data_root(), folder)
     df, sql = _cases(Layers.read(spark, root))[name]
     assert_same(df, sql, root)

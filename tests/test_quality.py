@@ -52,7 +52,7 @@ NAMES = [
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_checks_match_reference_sql(spark, folder, name):
+def test_checks_match_their_statements(spark, folder, name):
     root = os.path.join(data_root(), folder)
     build, sql = _cases(Layers.read(spark, root))[name]
     assert_same(build(), sql, root)

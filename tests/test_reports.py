@@ -29,7 +29,7 @@ def _case(lay: Layers, name: str):
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", ["spend_report", "alert_report", "concentration_report", "hhi_report",
                                   "sourcing_report", "spend_by_timeframe", "headline_kpis"])
-def test_reports_match_reference_sql(spark, folder, name):
+def test_reports_match_their_statements(spark, folder, name):
     root = os.path.join(data_root(), folder)
     df, sql = _case(Layers.read(spark, root), name)
     assert_same(df, sql, root)

@@ -26,7 +26,7 @@ def _case(lay: Layers, name: str):
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", ["category_metrics", "savings_scenarios", "sourcing_candidates",
                                   "executive_savings_summary"])
-def test_sourcing_matches_reference_sql(spark, folder, name):
+def test_sourcing_matches_its_statements(spark, folder, name):
     root = os.path.join(data_root(), folder)
     df, sql = _case(Layers.read(spark, root), name)
     assert_same(df, sql, root)

@@ -20,14 +20,14 @@ CASES = {
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("table", sorted(CASES))
-def test_staged_tables_match_reference_sql(spark, folder, table):
+def test_staged_tables_match_their_statements(spark, folder, table):
     root = os.path.join(data_root(), folder)
     lay = Layers.read(spark, root)
     assert_same(lay.staged[table], CASES[table], root)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_category_spellings_match_reference_sql(spark, folder):
+def test_category_spellings_match_their_statements(spark, folder):
     root = os.path.join(data_root(), folder)
     assert_same(staging.category_spellings(Layers.read(spark, root).suppliers),
                 staging.CATEGORY_SPELLINGS_SQL, root)
