@@ -12,7 +12,9 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.words import text_column
+from spendlens.llm.words import Encoder, pieces, text_column
+
+NO_IDS = pa.array([], pa.list_(pa.int32()))
 
 WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -20,10 +22,6 @@ WORD = regex.compile(
 )
 """How byte-level tokenizers cut text into words before any merge."""
 
-CACHED_WORDS = 500_000
-"""Encodings that a task keeps; beyond this it forgets them and goes on."""
-
-
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in a byte-level vocabulary.
 
@@ -58,7 +56,6 @@ class BytePairs:
         self.longest = max(map(len, self.ids))
         self.stable: dict[tuple[int, int], bool] = {}
         self.whole: dict[int, bool] = {}
-        self.known: dict[str, bytes] = {}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
 
     def stays_apart(self, left: int, right: int, limit: float = float("inf")) -> bool:
@@ -117,19 +114,15 @@ class BytePairs:
                 end -= len(self.spelling[last[end]])
             yield word, tokens[::-1]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
         cut = []
         for text in texts:
             parts = self.cut.split(text) if self.special else [text]
             cut.append([word for part in parts for word in ([part] if part in self.special else WORD.findall(part))])
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        if not self.known:
-            self.known |= {name: np.array([number], "<u4").tobytes() for name, number in self.special.items()}
-        fresh = set().union(*cut) - self.known.keys()
-        self.known |= {word: np.array(tokens, "<u4").tobytes() for word, tokens in self.encode_words(fresh)}
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in cut]
+        known = {name: [number] for name, number in self.special.items()}
+        known |= self.encode_words(set().union(*cut) - known.keys())
+        return [[token for word in words for token in known[word]] for words in cut]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids, special tokens included; ids that are not in the vocabulary give nothing."""
@@ -141,13 +134,10 @@ def encoded(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = BytePairs(tokenizer)
+        encoder = Encoder(BytePairs(tokenizer).encode)
         for column in columns:
-            texts = text_column(column).to_pylist()
-            ids = [part for start in range(0, len(texts), 500) for part in pairs.encode(texts[start : start + 500])]
-            offsets = np.concatenate([[0], np.cumsum([len(part) for part in ids])]).astype(np.int32)
-            values = np.concatenate([np.zeros(0, "<u4"), *ids]).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, values)
+            texts = text_column(column)
+            yield pa.concat_arrays([NO_IDS, *(encoder.ids(texts.slice(*piece)) for piece in pieces(texts))])
 
     return encode(text)
 

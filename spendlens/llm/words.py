@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,16 +42,22 @@ def text_column(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.string()), "")
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows in pieces that hold about ``size`` bytes of ``column``, so memory stays bounded."""
+def pieces(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of rows that hold about ``size`` bytes, so memory stays bounded."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(column):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+        yield start, stop - start
+        start = stop
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows in runs that hold a bounded amount of ``column``."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        start = 0
-        while start < batch.num_rows:
-            done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+        for start, length in pieces(batch[column]):
+            yield batch.slice(start, length)
 
 
 def rewritten(texts: pa.Array, table: np.ndarray) -> pa.Array:
@@ -110,3 +116,54 @@ def covered_by(starts: np.ndarray, length: int, total: int) -> np.ndarray:
     np.add.at(change, starts, 1)
     np.add.at(change, starts + length, -1)
     return np.cumsum(change[:-1]) > 0
+
+
+SPACE_LEADS = np.zeros(256, bool)
+SPACE_LEADS[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0xC2, 0xE1, 0xE2, 0xE3]] = True
+"""First bytes that white space of any script can have in UTF-8."""
+
+
+def cut_at_spaces(texts: pa.Array, every: bool = False) -> Words:
+    """Cut texts in front of spaces, losing nothing; the pieces of a text joined are the text.
+
+    Unless ``every`` space counts, a space starts a piece only if a word follows it directly. No
+    byte-level tokenizer forms a token across such a place, so pieces can be encoded one by one.
+    """
+    texts = pa.concat_arrays([texts, pa.array([], pa.string())])
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    letters = np.frombuffer(data, np.uint8)[: ends[-1]] if data is not None else np.zeros(0, np.uint8)
+    starts = np.flatnonzero(letters == 0x20)
+    if not every:
+        after = np.append(letters, 0x20)[starts + 1]
+        starts = starts[~SPACE_LEADS[after] & ~np.isin(starts + 1, ends)]
+    places = np.union1d(starts, ends)
+    pieces = pa.Array.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer(places.astype(np.int32)), data])
+    coded = pieces.dictionary_encode()
+    return Words(coded.indices.to_numpy().astype(np.int64), np.searchsorted(places, ends), coded.dictionary.cast(pa.string()))
+
+
+class Encoder:
+    """Turns pieces of text into token ids and remembers the pieces that it has met."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = 500_000):
+        """``encode`` gives the ids of each of a list of texts; ``limit`` bounds the pieces kept."""
+        self.encode, self.limit = encode, limit
+        self.known: dict[str, bytes] = {}
+
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text."""
+        words = cut_at_spaces(texts)
+        names = words.vocabulary.to_pylist()
+        if len(self.known) > self.limit:
+            self.known.clear()
+        fresh = [name for name in names if name not in self.known]
+        self.known |= {name: np.asarray(ids, "<i4").tobytes() for name, ids in zip(fresh, self.encode(fresh), strict=True)}
+        packed = [self.known[name] for name in names]
+        values = np.frombuffer(b"".join(packed), "<i4")
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        places = np.cumsum(lengths) - lengths
+        counts = lengths[words.codes]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        source = np.repeat(places[words.codes] - ends[:-1], counts) + np.arange(ends[-1])
+        return pa.ListArray.from_arrays(pa.array(ends[words.offsets], pa.int32()), pa.array(values[source]))
