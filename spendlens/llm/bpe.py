@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.words import Encoder, pieces, text_column
-
-NO_IDS = pa.array([], pa.list_(pa.int32()))
+from spendlens.llm.shared import kept_in_worker
+from spendlens.llm.words import pieces, slices, text_column
 
 WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -22,6 +22,12 @@ WORD = regex.compile(
 )
 """How byte-level tokenizers cut text into words before any merge."""
 
+KEPT_WORDS = 400_000
+"""Encodings that a Python worker keeps; beyond this it forgets them and goes on."""
+KEPT_PAIRS = 300_000
+"""Pairs of tokens whose check a task remembers."""
+
+
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in a byte-level vocabulary.
 
@@ -45,7 +51,6 @@ class BytePairs:
         spelled = {name: bytes(letters[letter] for letter in name) for name in model["vocab"] if name not in self.special}
         self.ids = {spelled[name]: number for name, number in model["vocab"].items() if name in spelled}
         self.spelling = {number: name for name, number in self.ids.items()}
-        self.spelling |= {number: name.encode() for name, number in self.special.items()}
         self.rank: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(model["merges"]):
@@ -56,7 +61,6 @@ class BytePairs:
         self.longest = max(map(len, self.ids))
         self.stable: dict[tuple[int, int], bool] = {}
         self.whole: dict[int, bool] = {}
-        self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
 
     def stays_apart(self, left: int, right: int, limit: float = float("inf")) -> bool:
         """Whether merging leaves a border between two neighbouring tokens.
@@ -87,6 +91,8 @@ class BytePairs:
             return self.whole[token]
         pair = left, token
         if pair not in self.stable:
+            if len(self.stable) > KEPT_PAIRS:
+                self.stable.clear()
             self.stable[pair] = self.stays_apart(left, token)
         return self.stable[pair]
 
@@ -114,19 +120,53 @@ class BytePairs:
                 end -= len(self.spelling[last[end]])
             yield word, tokens[::-1]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+
+class Encoder:
+    """Encodes texts word by word and remembers the words that it has met."""
+
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[tuple[str, list[int]]]], special: dict[str, int]):
+        """``encode_words`` gives distinct words with their ids; ``special`` are texts with an id of their own."""
+        self.encode_words, self.special = encode_words, special
+        self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
+        self.known: dict[str, bytes] = {}
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         cut = []
         for text in texts:
             parts = self.cut.split(text) if self.special else [text]
             cut.append([word for part in parts for word in ([part] if part in self.special else WORD.findall(part))])
-        known = {name: [number] for name, number in self.special.items()}
-        known |= self.encode_words(set().union(*cut) - known.keys())
-        return [[token for word in words for token in known[word]] for words in cut]
+        if len(self.known) > KEPT_WORDS:
+            self.known.clear()
+        self.known |= {name: np.array([number], "<u4").tobytes() for name, number in self.special.items()}
+        fresh = list(set().union(*cut) - self.known.keys())
+        self.known |= {word: np.array(tokens, "<u4").tobytes() for word, tokens in self.encode_words(fresh)}
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in cut]
+
+
+def trie_encoder(path: str) -> Encoder:
+    """The encoder of a tokenizer file, one for each Python worker."""
+
+    def make() -> Encoder:
+        pairs = BytePairs(path)
+        return Encoder(pairs.encode_words, pairs.special)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids, special tokens included; ids that are not in the vocabulary give nothing."""
-        return b"".join([self.spelling.get(number, b"") for number in ids.tolist()]).decode("utf-8", "replace")
+    return kept_in_worker(("trie", path), make)
+
+
+def spellings(path: str) -> dict[int, bytes]:
+    """The bytes that each token id of a tokenizer file stands for, special tokens included."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    letters = byte_letters()
+    special = {token["id"]: token["content"].encode() for token in content["added_tokens"]}
+    vocabulary = content["model"]["vocab"].items()
+    return {number: bytes(letters[letter] for letter in name) for name, number in vocabulary if number not in special} | special
+
+
+def text_of(ids: np.ndarray, spelling: dict[int, bytes]) -> str:
+    """The text of token ids; ids that are not in the vocabulary give nothing."""
+    return b"".join([spelling.get(number, b"") for number in ids.tolist()]).decode("utf-8", "replace")
 
 
 def encoded(text: Column, tokenizer: str) -> Column:
@@ -134,10 +174,11 @@ def encoded(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(BytePairs(tokenizer).encode)
-        for column in columns:
-            texts = text_column(column)
-            yield pa.concat_arrays([NO_IDS, *(encoder.ids(texts.slice(*piece)) for piece in pieces(texts))])
+        encoder = trie_encoder(tokenizer)
+        for column in map(text_column, columns):
+            ids = [part for start, length in pieces(column) for part in encoder.ids(column.slice(start, length).to_pylist())]
+            offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, "<u4"), *ids]).astype(np.int32))
 
     return encode(text)
 
@@ -147,10 +188,10 @@ def decoded(ids: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = BytePairs(tokenizer)
+        spelling = spellings(tokenizer)
         for column in columns:
             offsets, values = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
-            yield pa.array((pairs.decode(values[start:end]) for start, end in zip(offsets[:-1], offsets[1:])), pa.string())
+            yield pa.array((text_of(values[start:end], spelling) for start, end in zip(offsets[:-1], offsets[1:])), pa.string())
 
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
@@ -166,13 +207,22 @@ def bpe_round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
     Needs ``doc_id`` and ``text``; other columns are ignored. Null counts as the empty text, which
     has no tokens. Repeated rows give repeated results, an empty table an empty result.
     """
-    ids = documents.select("doc_id", encoded(F.col("text"), tokenizer).alias("ids"))
-    return ids.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
-    )
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, spelling = trie_encoder(tokenizer), kept_in_worker(("spelling", tokenizer), lambda: spellings(tokenizer))
+        decimals = {number: str(number).encode() for number in spelling}
+        for batch in slices(batches):
+            ids = encoder.ids(text_column(batch["text"]).to_pylist())
+            listed = (b",".join(map(decimals.__getitem__, part.tolist())) for part in ids)
+            texts = (text_of(part, spelling).encode() for part in ids)
+            columns = [list(map(len, ids)), *([sha256(content).hexdigest() for content in part] for part in (listed, texts))]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].cast(pa.int64()), pa.array(columns[0], pa.int64()), *(pa.array(x, pa.string()) for x in columns[1:])],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return documents.select("doc_id", "text").mapInArrow(digest, schema)
 
 
 def bpe_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:

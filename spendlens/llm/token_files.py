@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendlens.llm.bpe import default_tokenizer
+from spendlens.llm.bpe import Encoder, default_tokenizer
 from spendlens.llm.seekable import FrameReader, FrameWriter, file_system
-from spendlens.llm.shared import new_folder, stored
-from spendlens.llm.words import Encoder, slices, text_column
+from spendlens.llm.shared import kept_in_worker, new_folder, stored
+from spendlens.llm.words import slices, text_column
 
 FRAME_TOKENS = 1 << 18
 """Tokens after which a frame is closed; one document is never split."""
@@ -38,6 +38,23 @@ def frame_documents(content: bytes) -> Iterator[tuple[int, np.ndarray]]:
     yield from zip(doc_ids.tolist(), np.split(np.frombuffer(content, "<u4", offset=8 + 16 * number), np.cumsum(counts)[:-1]))
 
 
+def library_encoder(path: str) -> Encoder:
+    """The tokenizers library behind a memory of words, one for each Python worker.
+
+    The library gives a text the ids of its words in a row, so each distinct word is encoded once.
+    """
+
+    def make() -> Encoder:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        library = Tokenizer.from_file(path)
+        library.no_truncation()
+        library.no_padding()
+        encode = lambda words: zip(words, (x.ids for x in library.encode_batch_fast(words, add_special_tokens=False)))
+        return Encoder(encode, {token.content: number for number, token in library.get_added_tokens_decoder().items()})
+
+    return kept_in_worker(("library", path), make)
+
+
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
     """Encode all documents and write them to ``folder`` in ascending order of ``doc_id``.
 
@@ -47,11 +64,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        library = Tokenizer.from_file(tokenizer)
-        library.no_truncation()
-        library.no_padding()
-        encoder = Encoder(lambda texts: [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)])
+        encoder = library_encoder(tokenizer)
         store, inside = file_system(folder)
         store.create_dir(inside, recursive=True)
         name, index = f"{uuid4().hex}.tokens.zst", []
@@ -59,11 +72,11 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
             frames = FrameWriter(file)
             for batch in slices(batches):
                 doc_ids = batch["doc_id"].cast(pa.int64()).fill_null(NO_ID).to_numpy()
-                ids = encoder.ids(text_column(batch["text"]))
-                ends = ids.offsets.to_numpy()[1:].astype(np.int64)
-                tokens = np.insert(ids.values.to_numpy(), ends, end_id)
-                counts = np.diff(ends, prepend=0) + 1
+                ids = encoder.ids(text_column(batch["text"]).to_pylist())
+                counts = np.array([len(part) + 1 for part in ids])
                 ends = np.cumsum(counts)
+                end = np.array([end_id], "<u4")
+                tokens = np.concatenate([part for document in ids for part in (document, end)])
                 start = 0
                 while start < len(doc_ids):
                     done = int(ends[start - 1]) if start else 0
