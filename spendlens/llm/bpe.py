@@ -139,7 +139,7 @@ class Encoder:
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         self.known |= {name: np.array([number], "<u4").tobytes() for name, number in self.special.items()}
-        fresh = list(set().union(*cut) - self.known.keys())
+        fresh = [word for word in set().union(*cut) if word not in self.known]
         self.known |= {word: np.array(tokens, "<u4").tobytes() for word, tokens in self.encode_words(fresh)}
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in cut]
 
