@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 
@@ -21,6 +22,12 @@ WORD = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 """How byte-level tokenizers cut text into words before any merge."""
+LATIN = re.compile(r"[\t-\r\x20-\x7e\xc0-\xd6\xd8-\xf6\xf8-\xff]*")
+LATIN_WORD = re.compile(
+    r"'(?:[stmd]|re|ve|ll)| ?(?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+|[0-9]+|[^\sA-Za-z0-9\xc0-\xd6\xd8-\xf6\xf8-\xff]+)"
+    r"|\s+(?!\S)|\s+"
+)
+"""The same cut for texts that match ``LATIN``, whose letters can be listed; it takes less than half the time."""
 
 KEPT_WORDS = 400_000
 """Encodings that a Python worker keeps; beyond this it forgets them and goes on."""
@@ -28,6 +35,11 @@ KEPT_PAIRS = 300_000
 """Pairs of tokens whose check a task remembers."""
 
 
+def cut_words(text: str) -> list[str]:
+    """The words of a text; joined they are the text."""
+    return (LATIN_WORD if LATIN.fullmatch(text) else WORD).findall(text)
+
+
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in a byte-level vocabulary.
 
@@ -135,7 +147,7 @@ class Encoder:
         cut = []
         for text in texts:
             parts = self.cut.split(text) if self.special else [text]
-            cut.append([word for part in parts for word in ([part] if part in self.special else WORD.findall(part))])
+            cut.append([word for part in parts for word in ([part] if part in self.special else cut_words(part))])
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         self.known |= {name: np.array([number], "<u4").tobytes() for name, number in self.special.items()}

@@ -30,7 +30,7 @@ def file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
 class FrameWriter:
     """Writes frames one after another, then the table."""
 
-    def __init__(self, file: BinaryIO, level: int = 3):
+    def __init__(self, file: BinaryIO, level: int = 1):
         self.file, self.packer, self.entries = file, zstandard.ZstdCompressor(level=level), []
 
     def write(self, content: bytes) -> int:
