@@ -70,35 +70,37 @@ def count_symbols(texts: pa.Array) -> np.ndarray:
     return sum(pc.count_substring(texts, chr(symbol)).to_numpy(zero_copy_only=False).astype(np.int64) for symbol in SYMBOLS)
 
 
+def figures(texts: pa.Array) -> dict[str, np.ndarray]:
+    """What the rules look at, and the verdict, for each text."""
+    words = split_words(texts)
+    number, documents = len(texts), words.documents
+    lengths = pc.utf8_length(words.vocabulary).to_numpy(zero_copy_only=False).astype(np.int64)[words.codes]
+
+    def characters(marks: np.ndarray) -> np.ndarray:
+        return np.bincount(documents[marks], lengths[marks], number).astype(np.int64)
+
+    n_words, word_chars = np.diff(words.offsets), characters(np.ones(len(lengths), bool))
+    hashes = mixed(words.codes.astype(np.uint64) + np.uint64(1))
+    starts = repeated_windows(words, hashes, 3)
+    repeated = np.bincount(documents[covered_by(starts, 3, len(lengths))], minlength=number)
+    dup_lines, dup_line_chars = repeated_lines(texts)
+    symbols = count_symbols(texts)
+    base_failed = (n_words < MIN_WORDS) | (repeated > MAX_REPEATED_WORDS * n_words)
+    kept = ~base_failed & (symbols <= MAX_SYMBOLS_PER_WORD * n_words) & (dup_line_chars <= MAX_DUPLICATE_LINES * word_chars)
+    found = {"n_words": n_words, "word_chars": word_chars, "n_symbols": symbols, "n_dup_lines": dup_lines, "n_repeat_words": repeated}
+    found |= {"base_failed": base_failed, "kept": kept, "dup_line_chars": dup_line_chars.astype(np.int64)}
+    for length, share in MAX_REPEATED_CHARACTERS.items():
+        starts = repeated_windows(words, hashes, length, starts)
+        found[f"repeat_chars_{length}"] = characters(covered_by(starts, length, len(lengths)))
+        found["kept"] = found["kept"] & (found[f"repeat_chars_{length}"] <= share * word_chars)
+    return found
+
+
 def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The figures and verdict of every document."""
     for batch in slices(batches):
-        texts = text_column(batch["text"])
-        words = split_words(texts)
-        number, documents = len(texts), words.documents
-        lengths = pc.utf8_length(words.vocabulary).to_numpy(zero_copy_only=False).astype(np.int64)[words.codes]
-        total = lambda mask, weights=None: np.bincount(
-            documents[mask], None if weights is None else weights[mask], minlength=number
-        ).astype(np.int64)
-        n_words = np.diff(words.offsets)
-        word_chars = total(slice(None), lengths)
-        hashes = mixed(words.codes.astype(np.uint64) + np.uint64(1))
-        starts = repeated_windows(words, hashes, 3)
-        repeat_words = total(covered_by(starts, 3, len(lengths)))
-        repeat_chars = {}
-        for length in MAX_REPEATED_CHARACTERS:
-            starts = repeated_windows(words, hashes, length, starts)
-            repeat_chars[length] = total(covered_by(starts, length, len(lengths)), lengths)
-        dup_lines, dup_line_chars = repeated_lines(texts)
-        symbols = count_symbols(texts)
-        base_failed = (n_words < MIN_WORDS) | (repeat_words > MAX_REPEATED_WORDS * n_words)
-        kept = ~base_failed & (symbols <= MAX_SYMBOLS_PER_WORD * n_words)
-        kept &= dup_line_chars <= MAX_DUPLICATE_LINES * word_chars
-        for length, share in MAX_REPEATED_CHARACTERS.items():
-            kept &= repeat_chars[length] <= share * word_chars
-        columns = [n_words, word_chars, symbols, dup_lines, repeat_words, base_failed, kept, dup_line_chars.astype(np.int64)]
-        columns = [batch["doc_id"].cast(pa.int64()), *map(pa.array, columns), *map(pa.array, repeat_chars.values())]
-        yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in SCHEMA.split(", ")])
+        found = {"doc_id": batch["doc_id"].cast(pa.int64())} | {name: pa.array(x) for name, x in figures(text_column(batch["text"])).items()}
+        yield pa.RecordBatch.from_arrays(list(found.values()), list(found))
 
 
 def quality_rules(documents: DataFrame) -> DataFrame:
@@ -114,6 +116,16 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(measure, SCHEMA)
 
 
+def kept_by_rules(documents: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that :func:`quality_rules` says to keep."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(figures(text_column(batch["text"]))["kept"]))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures and verdicts of all documents of a folder."""
     return quality_rules(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -87,19 +87,12 @@ def anchored(values: np.ndarray, keys: np.ndarray, ends: np.ndarray, length: int
     return Stretches(keys[places[heads]].view(np.int64), np.searchsorted(ends, starts[heads], side="right") - 1, starts[heads], starts[tails])
 
 
-def with_row_key(documents: DataFrame) -> DataFrame:
-    """``doc`` and ``version`` tell rows apart: the id (missing ones share a number) and a hash of the text."""
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return documents.withColumns({"doc": doc, "version": F.xxhash64("text")})
-
-
-def repeated_ranges(documents: DataFrame, passages: Passages) -> DataFrame:
+def repeated_ranges(rows: DataFrame, passages: Passages) -> DataFrame:
     """For each row with repeated passages (``doc``, ``version``), the ranges of letters that they cover.
 
-    ``documents`` comes from :func:`with_row_key`. The ranges are an array of ``first`` and ``end``;
-    they can overlap.
+    ``rows`` has ``text`` and, to tell rows apart, ``doc`` and ``version``. The ranges are an array of
+    ``first`` and ``end``; they can overlap.
     """
-    rows = documents.select("doc", "version", "text")
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -172,9 +165,15 @@ def repeated_ranges(documents: DataFrame, passages: Passages) -> DataFrame:
 
 
 def with_ranges(documents: DataFrame, passages: Passages) -> DataFrame:
-    """Add ``ranges`` to every document: what :func:`repeated_ranges` finds in it, null if nothing."""
-    keyed = with_row_key(documents)
-    return keyed.join(repeated_ranges(keyed, passages), ["doc", "version"], "left").drop("doc", "version")
+    """Add ``passage_ranges`` to every document: what :func:`repeated_ranges` finds in it, null if nothing.
+
+    Rows are told apart by id (missing ones share a number) and a hash of the text.
+    """
+    row_key = {"passage_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "passage_version": F.xxhash64("text")}
+    keyed = documents.withColumns(row_key)
+    ranges = repeated_ranges(keyed.selectExpr("passage_doc AS doc", "passage_version AS version", "text"), passages)
+    ranges = ranges.selectExpr("doc AS passage_doc", "version AS passage_version", "ranges AS passage_ranges")
+    return keyed.join(ranges, list(row_key), "left").drop(*row_key)
 
 
 def covered(ranges: pa.ListArray, begins: np.ndarray, total: int) -> np.ndarray:

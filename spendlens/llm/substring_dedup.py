@@ -86,7 +86,7 @@ def without_repeated_words(documents: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            n_words, removed, kept = remaining_words(text_column(batch["text"]), batch["ranges"])
+            n_words, removed, kept = remaining_words(text_column(batch["text"]), batch["passage_ranges"])
             columns = [batch["doc_id"].cast(pa.int64()), pa.array(n_words), pa.array(removed), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "text"])
 

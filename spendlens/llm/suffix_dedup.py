@@ -70,7 +70,7 @@ BYTE_PASSAGES = Passages(
 )
 
 
-def without_repeated_bytes(documents: DataFrame) -> DataFrame:
+def without_repeated_bytes(documents: DataFrame, as_text: bool = False) -> DataFrame:
     """For every row its bytes, those removed, the removed runs and the remaining bytes, ``kept``.
 
     A byte goes if it lies in a string of 400 bytes that also starts anywhere else in the corpus, in
@@ -81,12 +81,15 @@ def without_repeated_bytes(documents: DataFrame) -> DataFrame:
     their first 400 bytes' hashes, where repeats are neighbours.
 
     Null and empty texts have no bytes. Rows that are equal in id and text count as one document, so
-    they do not remove each other. All columns of ``documents`` but ``ranges`` stay.
+    they do not remove each other. Other columns of ``documents`` stay, unless they bear a new one's name.
+
+    ``kept`` is binary. With ``as_text`` it is a string, without the rest of characters that a cut splits.
     """
+    counts = ("n_bytes", "n_removed", "n_spans")
+    documents = documents.drop(*counts, "kept")
     given = documents.columns
-    schema = StructType([*documents.schema, *(StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans"))])
-    schema.add("kept", "binary")
-    names = schema.names
+    schema = StructType([*documents.schema, *(StructField(name, LongType()) for name in counts)])
+    names = schema.add("kept", "string" if as_text else "binary").names
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -94,7 +97,7 @@ def without_repeated_bytes(documents: DataFrame) -> DataFrame:
             lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
             ends = np.insert(np.cumsum(lengths), 0, 0)
             letters = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-            gone = covered(batch["ranges"], ends[:-1], len(letters))
+            gone = covered(batch["passage_ranges"], ends[:-1], len(letters))
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
             opens[ends[:-1][lengths > 0]] = gone[ends[:-1][lengths > 0]]
@@ -102,10 +105,12 @@ def without_repeated_bytes(documents: DataFrame) -> DataFrame:
             removed = count(gone)
             kept = np.insert(np.cumsum(lengths - removed), 0, 0).astype(np.int32)
             kept = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(kept), pa.py_buffer(letters[~gone].copy())])
+            if as_text:
+                kept = pa.array((content.decode("utf-8", "ignore") for content in kept.to_pylist()), pa.string())
             columns = [batch[name] for name in given] + [pa.array(x) for x in (lengths, removed, count(opens))]
             yield pa.RecordBatch.from_arrays([*columns, kept], names)
 
-    found = with_ranges(documents, BYTE_PASSAGES).select(*given, "ranges")
+    found = with_ranges(documents, BYTE_PASSAGES).select(*given, "passage_ranges")
     return found.mapInArrow(cut, schema)
 
 
