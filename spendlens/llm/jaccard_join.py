@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ SHINGLE = 5
 """Words in a shingle."""
 PERCENT = 75
 """Two sets are linked if their intersection has at least this share of their union."""
-MAX_COMMON = 1_000_000
+MAX_COMMON = 2_000_000
 """Most shingles that can count as common; bounds what is sent to the workers."""
-PAIRED_GROUP = 32
+PAIRED_GROUP = 64
 """Sets sharing a shingle are paired one by one up to this number, and linked to one of them beyond it."""
 BLOCK = 2_000
 """Sets whose overlaps are counted at once."""
@@ -91,14 +92,13 @@ def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that three or more documents of a task share; a null shingle counts all of them."""
+    """Shingles that three or more documents of a task share."""
     found, held = [], 0
 
     def counted() -> pa.RecordBatch:
         shingles, counts = np.unique(np.concatenate(found), return_counts=True)
         often = counts > 2
-        columns = [pa.array([None, *shingles[often].view(np.int64).tolist()], pa.int64()), pa.array([int(counts.sum()), *counts[often].tolist()], pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["shingle", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
     for batch in slices(batches):
         found.append(shingle_sets(text_column(batch["text"]))[0])
@@ -113,13 +113,14 @@ def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most common shingles and their counts, in order of the shingle.
 
-    A shingle is common if it makes up more than one part in ``MAX_COMMON`` of all sets' members, so
-    there are fewer than ``MAX_COMMON``. They only decide on an order in which sets are searched, so
-    a count that is too low costs time and never a link.
+    Shingles count as common from the smallest power of two on that leaves at most ``MAX_COMMON`` of
+    them. They only decide on an order in which sets are searched, so a count that is too low costs
+    time and never a link.
     """
     counts = stored(documents.mapInArrow(count_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "shingles")
-    total = counts.where("shingle IS NULL").agg(F.sum("n")).first()[0] or 0
-    found = counts.where((F.col("shingle").isNotNull()) & (F.col("n") * MAX_COMMON > total)).toArrow()
+    powers = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).collect()
+    within = [row["power"] for row, total in zip(powers, accumulate(row["count"] for row in powers)) if total <= MAX_COMMON]
+    found = counts.where(F.col("n") >= F.lit(2 ** min(within, default=62))).toArrow()
     shingles, often = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
     order = np.argsort(shingles)
     return shingles[order], often[order]
