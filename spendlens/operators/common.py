@@ -35,13 +35,16 @@ def keep_smallest_per_key(df: DataFrame, key: str, order_cols: list[str]) -> Dat
 
     Written as a grouped ``min`` over a struct rather than a ``row_number`` window:
     the aggregation combines map-side, so a key repeated in a large share of the
-    rows is reduced inside each task before the shuffle.
+    rows is reduced inside each task before the shuffle. The kept row is read back
+    from the ordering fields, so only columns outside ``order_cols`` travel besides.
     """
-    others = [c for c in df.columns if c != key]
+    others = [c for c in df.columns if c != key and c not in order_cols]
     order = smallest_first([F.col(c) for c in order_cols])
-    packed = F.struct(order.alias("o"), F.struct(*[F.col(c) for c in others]).alias("r"))
+    packed = F.struct(order.alias("o"), *[F.col(c).alias(f"r{i}") for i, c in enumerate(others)])
     best = df.groupBy(key).agg(F.min(packed).alias("_best"))
-    return best.select(key, *[F.col(f"_best.r.{c}").alias(c) for c in others]).select(*df.columns)
+    kept = {c: F.col(f"_best.o.v{i}") for i, c in enumerate(order_cols)}
+    kept |= {c: F.col(f"_best.r{i}") for i, c in enumerate(others)}
+    return best.select(*[F.col(c) if c == key else kept[c].alias(c) for c in df.columns])
 
 
 def one_row(df: DataFrame, **scalars: Column) -> DataFrame:

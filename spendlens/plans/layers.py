@@ -32,9 +32,10 @@ class Layers:
         self.days = days
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str, fmt: str = "parquet", **kwargs) -> "Layers":
+    def read(cls, spark: SparkSession, root: str, fmt: str = "parquet", multi_line: bool = True,
+             **kwargs) -> "Layers":
         """Layers over the raw tables stored as ``root/<table>.<fmt>``."""
-        return cls(read_raw_tables(spark, root, fmt), **kwargs)
+        return cls(read_raw_tables(spark, root, fmt, multi_line), **kwargs)
 
     @classmethod
     def from_staged(cls, raw: dict[str, DataFrame], staged: dict[str, DataFrame],

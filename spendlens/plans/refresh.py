@@ -16,7 +16,7 @@ from spendlens.operators import audit, concentration, marts, quality, sourcing
 from spendlens.operators.common import one_row
 from spendlens.operators.currency import currency_factors
 from spendlens.plans.layers import Layers
-from spendlens.sources import RAW_TABLES, read_raw_tables, warehouse_root, write_partitioned
+from spendlens.sources import RAW_TABLES, read_raw_tables, warehouse_root
 from spendlens.sources.raw import RAW_DESCRIPTIONS
 from spendlens.sources.tables import DEFAULT_PREFIX, layer_database, publish_table, publish_view
 
@@ -59,14 +59,14 @@ def publish_raw(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str,
 
 
 def raw_load(spark: SparkSession, root: str, warehouse: str | None = None,
-             prefix: str = DEFAULT_PREFIX, fmt: str = "parquet") -> DataFrame:
+             prefix: str = DEFAULT_PREFIX, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
     """Load the five raw inputs unchanged into the raw layer and stop.
 
     Returns table_name and row_count of each published raw table. A missing input
     raises before anything is written.
     """
     warehouse = warehouse or warehouse_root(spark)
-    publish_raw(spark, read_raw_tables(spark, root, fmt), warehouse, prefix)
+    publish_raw(spark, read_raw_tables(spark, root, fmt, multi_line), warehouse, prefix)
     return _counts(spark, [("raw", n) for n in RAW_TABLES], prefix, with_layer=False)
 
 
@@ -90,7 +90,7 @@ def check_lookups(staged: dict[str, DataFrame]) -> None:
 
 
 def full_refresh(spark: SparkSession, root: str, warehouse: str | None = None,
-                 prefix: str = DEFAULT_PREFIX, fmt: str = "parquet") -> DataFrame:
+                 prefix: str = DEFAULT_PREFIX, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
     """Rebuild every raw, staging, mart and audit table and the three summary views.
 
     Returns layer, table_name and row_count of every published table. The load
@@ -98,11 +98,13 @@ def full_refresh(spark: SparkSession, root: str, warehouse: str | None = None,
     findings are reported, not raised.
     """
     warehouse = warehouse or warehouse_root(spark)
-    raw = publish_raw(spark, read_raw_tables(spark, root, fmt), warehouse, prefix)
+    raw = publish_raw(spark, read_raw_tables(spark, root, fmt, multi_line), warehouse, prefix)
     published = [("raw", n) for n in RAW_TABLES]
 
     built = Layers(raw)
     for key, (name, text) in STAGING_TABLES.items():
+        if key == "invoices":  # joined with the stored suppliers, so that Spark can split a heavy one
+            built = Layers.from_staged(raw, {"suppliers": _table(spark, "staging", STAGING_TABLES["suppliers"][0], prefix)})
         part = dict(partition_by="periodo", cluster_by=("id_proveedor", "area_interna"),
                     tiebreak="id_factura") if key == "invoices" else {}
         publish_table(built.staged[key], "staging", name, warehouse, text, prefix, **part)
@@ -137,13 +139,13 @@ def full_refresh(spark: SparkSession, root: str, warehouse: str | None = None,
                 "Supplier shares of department spend", layer="audit")
     mart(concentration.hhi_by_area(conc), "hhi_by_area", "HHI per department", layer="audit")
 
-    publish_view(audit.split_purchase_summary(alerts), "split_purchase_summary")
-    publish_view(concentration.repeat_favoritism(fact), "repeat_favoritism_indicator")
-    publish_view(sourcing.executive_savings_summary(candidates), "executive_savings_summary")
-
-    gate = quality.load_gate(staged["invoices"], fact, alerts)
-    publish_view(gate, "load_gate")
-    gate.collect()
+    for layer, name, df in (
+        ("audit", "split_purchase_summary", audit.split_purchase_summary(alerts)),
+        ("audit", "repeat_favoritism_indicator", concentration.repeat_favoritism(fact)),
+        ("mart", "executive_savings_summary", sourcing.executive_savings_summary(candidates)),
+        ("audit", "load_gate", quality.load_gate(staged["invoices"], fact, alerts)),
+    ):
+        publish_view(df, layer, name, warehouse, prefix)
     return _counts(spark, published, prefix)
 
 
@@ -165,21 +167,21 @@ PARTITIONED_COLUMNS = [
 ]
 
 
-def partitioned_invoice_write(spark: SparkSession, root: str, out: str | None = None,
+def partitioned_invoice_write(spark: SparkSession, root: str, warehouse: str | None = None,
                               prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Write staged invoices and the fact month-partitioned and clustered, then read
-    the fact back from storage.
+    """Publish staged invoices and the fact month-partitioned and clustered, then read
+    the fact back by its table name.
 
-    Reading one ``periodo`` prunes to that month's folder; rows without a month
-    sit in their own partition. Each run writes a new version folder and reads
-    that one back.
+    The tables are ``invoices_by_month`` (staging) and ``fact_by_month`` (mart); each run
+    replaces what they hold. Reading one ``periodo`` prunes to that month's folder; rows
+    without a month sit in their own partition.
     """
-    out = (out or f"{warehouse_root(spark)}/{prefix}partitioned").rstrip("/")
+    warehouse = warehouse or warehouse_root(spark)
     lay = Layers.read(spark, root)
-    write_partitioned(lay.invoices, f"{out}/stg_facturas", "periodo",
-                      ("id_proveedor", "area_interna"), tiebreak="id_factura")
-    fact = lay.fact
-    stored_at = write_partitioned(fact, f"{out}/fact_invoices", "periodo",
-                                  ("id_proveedor", "area_interna", "category"), tiebreak="id_factura")
-    stored = spark.read.schema(fact.schema).parquet(stored_at)
-    return stored.select(*PARTITIONED_COLUMNS)
+    by_month = dict(partition_by="periodo", tiebreak="id_factura")
+    publish_table(lay.invoices, "staging", "invoices_by_month", warehouse, "Staged invoices by month", prefix,
+                  cluster_by=("id_proveedor", "area_interna"), **by_month)
+    staged = lay.staged | {"invoices": _table(spark, "staging", "invoices_by_month", prefix)}
+    publish_table(Layers.from_staged(lay.raw, staged).fact, "mart", "fact_by_month", warehouse,
+                  "Invoice fact by month", prefix, cluster_by=("id_proveedor", "area_interna", "category"), **by_month)
+    return _table(spark, "mart", "fact_by_month", prefix).select(*PARTITIONED_COLUMNS)

@@ -5,7 +5,6 @@ from spendlens.sources.tables import (
     LAYERS,
     publish_table,
     publish_view,
-    write_partitioned,
     storage_root,
     table_path,
     warehouse_root,
@@ -19,7 +18,6 @@ __all__ = [
     "LAYERS",
     "publish_table",
     "publish_view",
-    "write_partitioned",
     "storage_root",
     "table_path",
     "warehouse_root",

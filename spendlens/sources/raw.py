@@ -7,8 +7,6 @@ Parquet (one file or folder per table) or UTF-8 CSV with a header.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,14 +41,15 @@ def _table_path(root: str, table: str, fmt: str) -> str:
 
 
 def read_raw_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
-                   multi_line: bool = False) -> DataFrame:
+                   multi_line: bool = True) -> DataFrame:
     """Read one raw table with its fixed all-string schema.
 
-    Parquet columns are matched by position and renamed to the fixed names; a file
-    with fewer columns is rejected. CSV is read with a header, quoted fields and
-    ``FAILFAST`` so short rows raise. ``multi_line`` allows quoted newlines at the
-    cost of reading each file in one task, so it is off by default.
-    A missing input raises.
+    Parquet columns are matched by position and renamed to the fixed names. A file
+    with more or fewer columns, or with a column that is not text, is rejected: a
+    number written by another tool has lost the locale format that staging parses.
+    CSV is read with a header, quoted fields and ``FAILFAST`` so short rows raise.
+    ``multi_line`` allows line breaks inside quotes at the cost of reading each file
+    in one task; turn it off for large files without such fields. A missing input raises.
     """
     schema = RAW_SCHEMAS[table]
     names = RAW_COLUMNS[table]
@@ -65,21 +64,13 @@ def read_raw_table(spark: SparkSession, path: str, table: str, fmt: str = "parqu
             .csv(path)
         )
     df = spark.read.parquet(path)
-    if len(df.columns) < len(names):
-        raise ValueError(
-            f"raw table {table} at {path} has {len(df.columns)} columns, expected {len(names)}"
-        )
-    return df.select(
-        *[df[df.columns[i]].cast("string").alias(n) for i, n in enumerate(names)]
-    )
+    if [kind for _, kind in df.dtypes] != ["string"] * len(names):
+        raise ValueError(f"raw table {table} at {path} has columns {df.dtypes}, expected {len(names)} strings")
+    return df.toDF(*names)
 
 
-def read_raw_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+def read_raw_tables(spark: SparkSession, root: str, fmt: str = "parquet",
+                    multi_line: bool = True) -> dict[str, DataFrame]:
     """Read the five raw tables from ``root/<table>.<ext>``; a missing one raises."""
-    out = {}
-    for table in RAW_TABLES:
-        path = _table_path(root, table, fmt)
-        if "://" not in path and not os.path.exists(path):
-            raise FileNotFoundError(f"raw input {table} not found at {path}")
-        out[table] = read_raw_table(spark, path, table, fmt)
-    return out
+    return {table: read_raw_table(spark, _table_path(root, table, fmt), table, fmt, multi_line)
+            for table in RAW_TABLES}

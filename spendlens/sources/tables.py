@@ -4,11 +4,12 @@ Each layer is a catalog database. Every publish writes the table's rows into a
 new version folder and points the catalog entry at it, so a table is replaced in
 full on every run while nothing already stored is deleted: readers always see
 the latest complete version, and earlier versions stay until an operator
-retires them. Summary views are session views over the published tables.
+retires them. Summary views are catalog views over stored rows.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -21,12 +22,14 @@ DEFAULT_PREFIX = "spendlens_"
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and stream progress.
 
-    This is the cluster's ``spark.checkpoint.dir``. Where it is unset (a local
-    session), a ``_checkpoints`` folder under the SQL warehouse is used and set as
-    the session's checkpoint folder.
+    This is the cluster's ``spark.checkpoint.dir``. Where it is unset, a local
+    session uses a ``_checkpoints`` folder under its SQL warehouse; any other session
+    is refused, since its executors could not read each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -71,7 +74,10 @@ def publish_table(df: DataFrame, layer: str, name: str, root: str, description:
     The rows are stored as Parquet in a new version folder under
     ``root/<layer>/<name>`` and the catalog entry is (re)created over it; the
     previous version's files are left in place. With ``partition_by`` the rows
-    are written month-partitioned and clustered as in ``write_partitioned``.
+    are written month-partitioned and sorted by the cluster columns within files:
+    rows are range-partitioned on (month, cluster columns, tiebreak), so month filters
+    prune folders and filters on a cluster column skip row groups. The unique
+    ``tiebreak`` lets a supplier that holds a large share of a month be split.
     Returns the qualified table name.
     """
     spark = df.sparkSession
@@ -93,34 +99,13 @@ def publish_table(df: DataFrame, layer: str, name: str, root: str, description:
     return qualified
 
 
-def publish_view(df: DataFrame, name: str) -> str:
-    """Expose ``df`` (built over published tables) as a session view ``name``."""
-    df.createOrReplaceTempView(name)
-    return name
+def publish_view(df: DataFrame, layer: str, name: str, root: str, prefix: str = DEFAULT_PREFIX) -> str:
+    """Publish ``df`` as a catalog view that other sessions can read.
 
-
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "periodo",
-                      cluster_cols: tuple[str, ...] = ("id_proveedor", "area_interna"),
-                      tiebreak: str | None = None) -> str:
-    """Write ``df`` partitioned by month and sorted by the cluster columns within files.
-
-    Rows are range-partitioned on (month, cluster columns, tiebreak), so each task
-    writes one or two months and a month's files hold disjoint, sorted key ranges:
-    Parquet min/max statistics then let readers skip row groups on supplier and area
-    filters, and month filters prune whole folders. The unique ``tiebreak`` column
-    lets the range partitioner split a supplier that holds a large share of a month.
-    Rows with a null month land in the default null partition.
-
-    Each call writes a new version folder under ``path`` and returns it; the
-    newest version is the current contents and earlier ones are not deleted.
+    The rows are stored as the table ``<name>_rows`` and the view selects them, so it shows the
+    state of the last publish. Returns the qualified view name.
     """
-    cols = [partition_col, *cluster_cols] + ([tiebreak] if tiebreak else [])
-    target = f"{path.rstrip('/')}/{new_version()}"
-    (
-        df.repartitionByRange(*cols)
-        .sortWithinPartitions(*cols)
-        .write.mode("errorifexists")
-        .partitionBy(partition_col)
-        .parquet(target)
-    )
-    return target
+    rows = publish_table(df, layer, f"{name}_rows", root, f"Rows of the view {name}", prefix)
+    view = f"{_quote(layer_database(layer, prefix))}.{_quote(name)}"
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {rows}")
+    return view
