@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +88,25 @@ def anchored(values: np.ndarray, keys: np.ndarray, ends: np.ndarray, length: int
     return Stretches(keys[places[heads]].view(np.int64), np.searchsorted(ends, starts[heads], side="right") - 1, starts[heads], starts[tails])
 
 
+def settled(names: np.ndarray, docs: np.ndarray, first_stays: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which of a task's contents have to be sent on, and which are known to go.
+
+    Of equal contents, given by equal names, one speaks for all: that of the smallest document. The
+    others go for certain, unless the first document keeps a passage and they are in that document.
+    So a passage that very many documents share reaches the comparison once from each batch.
+    """
+    order = np.lexsort((docs, names))
+    opens = np.append(True, names[order][1:] != names[order][:-1])[: len(order)]
+    group = np.cumsum(opens) - 1
+    goes, sent = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    if first_stays:
+        goes[order] = docs[order] > docs[order][opens][group]
+        return ~goes, goes
+    goes[order] = np.bincount(group)[group] > 1
+    sent[order[opens]] = True
+    return sent, goes
+
+
 def repeated_ranges(rows: DataFrame, passages: Passages) -> DataFrame:
     """For each row with repeated passages (``doc``, ``version``), the ranges of letters that they cover.
 
@@ -117,21 +137,36 @@ def repeated_ranges(rows: DataFrame, passages: Passages) -> DataFrame:
             both[0]["document"], both[0]["key"], both[1]["document"], both[1]["key"] = asked_of, asked_keys, found.document, found.key
             chosen = np.flatnonzero(np.isin(both[1], both[0]))
             for part in np.array_split(chosen, len(chosen) // 20_000 + 1):
-                of = [batch[name].take(pa.array(found.document[part])) for name in ("doc", "version")]
+                doc, version = (batch[name].to_numpy()[found.document[part]] for name in ("doc", "version"))
                 first, last = found.first[part], found.last[part]
                 content = [passages.content(letters, *ends_) for ends_ in zip(first.tolist(), last.tolist())]
-                columns = [pa.array(found.key[part]), *of, pa.array(first - ends[found.document[part]]), pa.array(last - first + 1)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(content, pa.binary())], ["key", "doc", "version", "first", "n", "content"])
+                name = np.fromiter(map(xxhash.xxh3_64_intdigest, content), np.uint64, len(content))
+                sent, goes = settled(name, doc, passages.first_stays)
+                place, n = first - ends[found.document[part]], last - first + 1
+                kept = [content[at] if send else None for at, send in enumerate(sent.tolist())]
+                columns = [np.where(sent, found.key[part], version), doc, version, place, n]
+                columns = [*map(pa.array, columns), pa.array(goes & sent), pa.array(kept, pa.binary())]
+                names = ["key", "doc", "version", "first", "n", "twice", "content"]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     contents = rows.join(wanted, ["doc", "version"]).mapInArrow(
-        list_contents, "key long, doc long, version long, first long, n long, content binary"
+        list_contents, "key long, doc long, version long, first long, n long, twice boolean, content binary"
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come in order of key and document. Only the open key's distinct passages are carried along."""
+        """Rows come in order of key and document. Only the open key's distinct passages are carried along.
+
+        Rows without content are settled and pass through.
+        """
         names = ("key", "doc", "version", "place", "hash")
         carried = {name: np.zeros(0, np.uint64 if name == "hash" else np.int64) for name in names}
         for batch in (part for batch in batches for part in (batch.slice(at, 5_000) for at in range(0, batch.num_rows, 5_000))):
+            gone = batch.filter(pc.is_null(batch["content"]))
+            end = pc.add(pc.add(gone["first"], gone["n"]), passages.length - 1)
+            yield pa.RecordBatch.from_arrays([gone["doc"], gone["version"], gone["first"], end], ["doc", "version", "first", "end"])
+            batch = batch.filter(pc.is_valid(batch["content"]))
+            if not batch.num_rows:
+                continue
             counts = batch["n"].to_numpy()
             within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             fresh = {name: np.repeat(batch[name].to_numpy(), counts) for name in ("key", "doc", "version")}
@@ -146,7 +181,8 @@ def repeated_ranges(rows: DataFrame, passages: Passages) -> DataFrame:
             if passages.first_stays:
                 goes[order] = every["doc"][order] > every["doc"][heads][group]
             else:
-                goes[order] = np.bincount(group)[group] > 1
+                twice = np.concatenate([np.zeros(len(carried["key"]), bool), np.repeat(batch["twice"].to_numpy(zero_copy_only=False), counts)])
+                goes[order] = (np.bincount(group) + np.bincount(group, twice[order]))[group] > 1
             at = np.flatnonzero(goes)
             doc, version, place = (every[name][at] for name in ("doc", "version", "place"))
             breaks = np.ones(len(at), bool)
