@@ -88,23 +88,32 @@ def anchored(values: np.ndarray, keys: np.ndarray, ends: np.ndarray, length: int
     return Stretches(keys[places[heads]].view(np.int64), np.searchsorted(ends, starts[heads], side="right") - 1, starts[heads], starts[tails])
 
 
-def settled(names: np.ndarray, docs: np.ndarray, first_stays: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Which of a task's contents have to be sent on, and which are known to go.
+def settled(names: np.ndarray, docs: np.ndarray, versions: np.ndarray, first_stays: bool) -> tuple[np.ndarray, np.ndarray, list]:
+    """Which of a task's contents have to be sent on, which are known to go, and where else those sent occur.
 
-    Of equal contents, given by equal names, one speaks for all: that of the smallest document. The
-    others go for certain, unless the first document keeps a passage and they are in that document.
-    So a passage that very many documents share reaches the comparison once from each batch.
+    Of equal contents, given by equal names, one speaks for all: the first of the smallest document.
+    The others go for certain. Where the first document keeps a passage, its own further copies wait
+    for the same answer instead. So a passage that very many documents share, or that one document
+    repeats over and over, reaches the comparison once from each batch.
     """
-    order = np.lexsort((docs, names))
-    opens = np.append(True, names[order][1:] != names[order][:-1])[: len(order)]
+    order = np.lexsort((versions, docs, names))
+    name, doc, version = names[order], docs[order], versions[order]
+    opens = np.append(True, name[1:] != name[:-1])[: len(order)]
     group = np.cumsum(opens) - 1
-    goes, sent = np.zeros(len(order), bool), np.zeros(len(order), bool)
-    if first_stays:
-        goes[order] = docs[order] > docs[order][opens][group]
-        return ~goes, goes
-    goes[order] = np.bincount(group)[group] > 1
-    sent[order[opens]] = True
-    return sent, goes
+    sent, goes, again = np.zeros(len(order), bool), np.zeros(len(order), bool), [order[:0]] * len(order)
+    if not first_stays:
+        sent[order[opens]] = True
+        goes[order] = np.bincount(group)[group] > 1
+        return sent, goes, again
+    goes[order] = doc > doc[opens][group]
+    opens[1:] |= version[1:] != version[:-1]
+    heads = np.flatnonzero(opens & ~goes[order])
+    sent[order[heads]] = True
+    ends = np.append(np.flatnonzero(opens | goes[order]), len(order))
+    for head, end in zip(heads.tolist(), ends[np.searchsorted(ends, heads, side="right")].tolist()):
+        if end > head + 1:
+            again[order[head]] = order[head + 1 : end]
+    return sent, goes, again
 
 
 def repeated_ranges(rows: DataFrame, passages: Passages) -> DataFrame:
@@ -141,16 +150,17 @@ def repeated_ranges(rows: DataFrame, passages: Passages) -> DataFrame:
                 first, last = found.first[part], found.last[part]
                 content = [passages.content(letters, *ends_) for ends_ in zip(first.tolist(), last.tolist())]
                 name = np.fromiter(map(xxhash.xxh3_64_intdigest, content), np.uint64, len(content))
-                sent, goes = settled(name, doc, passages.first_stays)
+                sent, goes, again = settled(name, doc, version, passages.first_stays)
                 place, n = first - ends[found.document[part]], last - first + 1
                 kept = [content[at] if send else None for at, send in enumerate(sent.tolist())]
                 columns = [np.where(sent, found.key[part], version), doc, version, place, n]
-                columns = [*map(pa.array, columns), pa.array(goes & sent), pa.array(kept, pa.binary())]
-                names = ["key", "doc", "version", "first", "n", "twice", "content"]
-                yield pa.RecordBatch.from_arrays(columns, names)
+                further = [place[others].tolist() for others in again]
+                columns = [*map(pa.array, columns), pa.array(goes & sent), pa.array(further, pa.list_(pa.int64())), pa.array(kept, pa.binary())]
+                names = ["key", "doc", "version", "first", "n", "twice", "further", "content"]
+                yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(sent | goes))
 
     contents = rows.join(wanted, ["doc", "version"]).mapInArrow(
-        list_contents, "key long, doc long, version long, first long, n long, twice boolean, content binary"
+        list_contents, "key long, doc long, version long, first long, n long, twice boolean, further array<long>, content binary"
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,6 +201,16 @@ def repeated_ranges(rows: DataFrame, passages: Passages) -> DataFrame:
             stops = np.append(starts[1:], len(at))[: len(starts)] - 1
             columns = [doc[starts], version[starts], place[starts], place[stops] + passages.length]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc", "version", "first", "end"])
+            row = np.repeat(np.arange(batch.num_rows), counts)[goes[len(carried["key"]) :]]
+            within = within[goes[len(carried["key"]) :]]
+            copies = pc.list_value_length(batch["further"]).to_numpy()[row]
+            of = np.repeat(np.arange(len(row)), copies)
+            if len(of):
+                lists = batch["further"]
+                at = lists.offsets.to_numpy()[row[of]] - lists.offsets.to_numpy()[0] + np.arange(len(of)) - (np.cumsum(copies) - copies)[of]
+                place = lists.flatten().to_numpy()[at] + within[of]
+                columns = [batch["doc"].to_numpy()[row[of]], batch["version"].to_numpy()[row[of]], place, place + passages.length]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc", "version", "first", "end"])
             heads = np.sort(heads)
             heads = heads[every["key"][heads] == every["key"][-1]]
             carried = {name: every[name][heads] for name in names}
