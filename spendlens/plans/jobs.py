@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import quality, reports, staging
+from spendlens.operators import quality, reports, staging, suppliers
 from spendlens.operators.audit import ALERT_COLUMNS
 from spendlens.operators.sourcing import SCENARIO_COLUMNS
 from spendlens.plans.layers import Layers
@@ -300,3 +300,26 @@ def flagship(spark: SparkSession, root: str) -> DataFrame:
     return split_purchase_alerts_job(spark, root).drop("alert_ts")
 
 
+def spend_by_province_job(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per department, supplier province and category."""
+    return suppliers.spend_by_province(_layers(spark, root).fact)
+
+
+def alert_suppliers_over_time_job(spark: SparkSession, root: str) -> DataFrame:
+    """Split-purchase alerts per supplier and month."""
+    return suppliers.alert_suppliers_over_time(_layers(spark, root).fact)
+
+
+def concentration_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Concentration per department and quarter."""
+    return suppliers.concentration_trend(_layers(spark, root).fact)
+
+
+def double_billing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices that look billed twice."""
+    return suppliers.double_billing(_layers(spark, root).fact)
+
+
+def tail_suppliers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's suppliers by spend, with the tail marked."""
+    return suppliers.tail_suppliers(_layers(spark, root).fact)
