@@ -116,36 +116,30 @@ def alert_windows(fact: DataFrame, threshold: float = LIMIT_USD, days: int = 7)
     )
 
 
-def split_purchase_evidence(fact: DataFrame, threshold: float = LIMIT_USD, days: int = 7,
-                            alerts: DataFrame | None = None) -> DataFrame:
-    """One row per (alert, member invoice), members numbered by (date, id).
-
-    Each alert is expanded to the at most ``days`` calendar days of its window and
-    equi-joined to the invoices of those days, so no pair outside a window is ever
-    formed. A member's position is the number of members on earlier days of the
-    window (a running sum over at most ``days`` rows per alert) plus its rank
-    within its own day: a window over one supplier, department and calendar day,
-    run only over the days that belong to some alert window.
+def window_members(fact: DataFrame, alerts: DataFrame, days: int = 7) -> DataFrame:
+    """The invoices of every alerting window, numbered by (date, id).
+
+    All alerts of one supplier, department and day share a window, so members are
+    found once for each such day. It is expanded to the at most ``days`` calendar
+    days of its window and equi-joined to the invoices of those days. A member's
+    position is the number of members on earlier days (a running sum over at most
+    ``days`` rows) plus its rank within its own day: a window over one supplier,
+    department and calendar day, run only over days that belong to some alert.
     """
     rows = audit_rows(fact)
-    if alerts is None:
-        alerts = alert_windows(fact, threshold, days)
     offsets = F.sequence(F.lit(0), F.lit(days - 1))
-    alert_days = (
-        alerts.select("alert_id", "anchor_invoice", *KEY, "anchor_date", "window_start",
-                      F.explode(offsets).alias("_k"))
+    window_days = (
+        alerts.select(*KEY, "anchor_date", "window_start").distinct()
+        .select(*KEY, "anchor_date", "window_start", F.explode(offsets).alias("_k"))
         .withColumn("dt", F.date_sub("anchor_date", F.col("_k")))
         .filter(F.col("dt") >= F.col("window_start"))
     )
     per_day = daily_spend(rows).withColumnRenamed("fecha", "dt")
-    alert_days = alert_days.join(per_day, [*KEY, "dt"], "inner")
-    w_alert = Window.partitionBy("anchor_invoice").orderBy("dt").rowsBetween(
+    window_days = window_days.join(per_day, [*KEY, "dt"], "inner")
+    earlier = Window.partitionBy(*KEY, "anchor_date").orderBy("dt").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    alert_days = alert_days.withColumn(
-        "_before", F.coalesce(F.sum("day_count").over(w_alert), F.lit(0))
-    )
-    alert_keys = alert_days.select(*KEY, "dt").distinct()
+    window_days = window_days.withColumn("_before", F.coalesce(F.sum("day_count").over(earlier), F.lit(0)))
     w_day = Window.partitionBy(*KEY, "dt").orderBy("fac")
     members = (
         rows.select(
@@ -154,24 +148,28 @@ def split_purchase_evidence(fact: DataFrame, threshold: float = LIMIT_USD, days:
             F.col("id_factura").alias("fac"),
             F.col("monto_usd").alias("amt"),
         )
-        .join(alert_keys, [*KEY, "dt"], "left_semi")
+        .join(window_days.select(*KEY, "dt").distinct(), [*KEY, "dt"], "left_semi")
         .withColumn("_in_day", F.row_number().over(w_day))
     )
-    joined = alert_days.join(members, [*KEY, "dt"], "inner")
-    return joined.select(
-        "alert_id",
-        "anchor_invoice",
-        (F.col("_before") + F.col("_in_day")).cast("int").alias("position"),
-        "fac",
-        "dt",
-        "amt",
-    )
+    position = (F.col("_before") + F.col("_in_day")).cast("int").alias("position")
+    joined = window_days.join(members, [*KEY, "dt"], "inner")
+    return joined.select(*KEY, "anchor_date", position, "fac", "dt", "amt")
+
+
+def split_purchase_evidence(fact: DataFrame, threshold: float = LIMIT_USD, days: int = 7,
+                            alerts: DataFrame | None = None) -> DataFrame:
+    """One row per (alert, member invoice), members numbered by (date, id)."""
+    if alerts is None:
+        alerts = alert_windows(fact, threshold, days)
+    members = window_members(fact, alerts, days)
+    joined = alerts.select("alert_id", "anchor_invoice", *KEY, "anchor_date").join(members, [*KEY, "anchor_date"])
+    return joined.select("alert_id", "anchor_invoice", "position", "fac", "dt", "amt")
 
 
-def evidence_arrays(evidence: DataFrame) -> DataFrame:
-    """``window_facturas`` per anchor: the members as structs in position order."""
+def evidence_arrays(members: DataFrame) -> DataFrame:
+    """``window_facturas`` per supplier, department and day: the members as structs in position order."""
     packed = F.sort_array(F.collect_list(F.struct("position", "fac", "dt", "amt")))
-    return evidence.groupBy("anchor_invoice").agg(
+    return members.groupBy(*KEY, "anchor_date").agg(
         F.transform(packed, lambda m: F.struct(m["fac"].alias("fac"), m["dt"].alias("dt"),
                                                m["amt"].alias("amt"))).alias("window_facturas")
     )
@@ -188,15 +186,15 @@ def split_purchase_alerts(fact: DataFrame, threshold: float = LIMIT_USD, days: i
                           with_evidence: bool = True) -> DataFrame:
     """Split-purchase alerts with severity, excess, evidence array and run time.
 
-    ``window_facturas`` lists each window's members; its size grows with the
-    square of a key's invoice density, so callers that do not need it pass
+    ``window_facturas`` lists each window's members. It is built once for each
+    supplier, department and day, but stands in every alert of that day, so callers that do not need it pass
     ``with_evidence=False`` (the column is then null) and read the flat
     ``split_purchase_evidence`` instead.
     """
     alerts = alert_windows(fact, threshold, days)
     if with_evidence:
-        arrays = evidence_arrays(split_purchase_evidence(fact, threshold, days, alerts))
-        alerts = alerts.join(arrays, "anchor_invoice", "left")
+        arrays = evidence_arrays(window_members(fact, alerts, days))
+        alerts = alerts.join(arrays, [*KEY, "anchor_date"], "left")
     else:
         member = "struct<fac:string,dt:date,amt:decimal(18,4)>"
         alerts = alerts.withColumn("window_facturas", F.lit(None).cast(f"array<{member}>"))
