@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from spendlens.functions import TOP_CANDIDATE
 from spendlens.operators import sqltext as q
 from spendlens.operators import concentration, quality, sourcing  # register their views
-from spendlens.operators.common import one_row
+from spendlens.operators.common import keep_smallest_per_key, one_row
 from spendlens.operators.marts import LIMIT_USD, valid_rows
 
 
 def _unique(dim: DataFrame, key: str) -> DataFrame:
     """One row per key (the smallest row), so a left join stays many-to-one."""
-    return dim.filter(F.col(key).isNotNull()).dropDuplicates([key])
+    return keep_smallest_per_key(dim.filter(F.col(key).isNotNull()), key, [c for c in dim.columns if c != key])
 
 
 def _prefixed(dim: DataFrame, prefix: str) -> DataFrame:
