@@ -12,7 +12,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.words import Words, covered_by, rewritten, slices, split_words, text_column
+from spendlens.llm.words import Words, rewritten, slices, split_words, text_column
 
 WINDOW = 13
 """Words in a row that count as a benchmark passage."""

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.sources.tables import storage_root
 
 Made = TypeVar("Made")
 
@@ -23,17 +24,8 @@ def kept_in_worker(key: Hashable, make: Callable[[], Made]) -> Made:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A path, not used before, under ``spark.checkpoint.dir``.
-
-    Where that setting is missing, a local session falls back to its warehouse folder. A cluster
-    session has to name shared storage, since executors do not see each other's local disks.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith(("local[", "local")) or "cluster" in spark.sparkContext.master:
-            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/{name}-{uuid4().hex}"
+    """A path, not used before, in the folder that driver and executors share."""
+    return f"{storage_root(spark)}/{name}-{uuid4().hex}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
