@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 """Text handled at once inside a task, unless a single document is longer."""
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
