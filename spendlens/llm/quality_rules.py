@@ -17,8 +17,10 @@ MAX_REPEATED_WORDS = 0.5
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUPLICATE_LINES = 0.3
 """Largest share of a document's words' characters on lines seen before."""
-MAX_REPEATED_CHARACTERS = {5: 0.45, 6: 0.44, 7: 0.43, 8: 0.42, 9: 0.41, 10: 0.40}
+MAX_REPEATED_CHARACTERS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 """Largest share of characters inside repeated runs of so many words."""
+FRAME_CHARACTERS = 200
+"""Characters that may repeat in any document, so that a short one can end with the line it begins with."""
 
 SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -92,7 +94,7 @@ def figures(texts: pa.Array) -> dict[str, np.ndarray]:
     for length, share in MAX_REPEATED_CHARACTERS.items():
         starts = repeated_windows(words, hashes, length, starts)
         found[f"repeat_chars_{length}"] = characters(covered_by(starts, length, len(lengths)))
-        found["kept"] = found["kept"] & (found[f"repeat_chars_{length}"] <= share * word_chars)
+        found["kept"] = found["kept"] & (found[f"repeat_chars_{length}"] <= np.maximum(share * word_chars, FRAME_CHARACTERS))
     return found
 
 
@@ -108,7 +110,7 @@ def quality_rules(documents: DataFrame) -> DataFrame:
 
     Words are runs of anything but ASCII white space. Rolling hashes find runs of 3 to 10 words
     that a document has more than once; the characters inside such runs and on repeated lines are
-    set against all characters of words. Needs ``doc_id`` and ``text``; other columns are ignored.
+    set against all characters of words. A short document may repeat a header as its footer. Needs ``doc_id`` and ``text``; other columns are ignored.
 
     Null and empty texts have no words and are rejected, like all texts under 50 words. Repeated
     rows give repeated results. An empty table gives an empty result.

@@ -62,6 +62,18 @@ def test_quality_verdict(spark):
     assert {row["doc_id"] for row in kept.collect()} == {1, None}
 
 
+def test_repeated_passage_alone_rejects(spark):
+    """A passage of 60 words stands twice among 340; a short text ends with the line that it begins with."""
+    words = [f"word{i}" for i in range(280)]
+    twice = " ".join([*words[:60], *words[60:], *words[:60]])
+    header = " ".join(words[:14])
+    framed = "\n".join([header, " ".join(words[14:60]), header])
+    found = {row["doc_id"]: row for row in quality_rules(spark.createDataFrame([(1, twice), (2, framed), (3, " ".join(words))], SCHEMA)).collect()}
+    assert not any(row["base_failed"] for row in found.values())
+    assert found[1]["n_symbols"] == found[1]["dup_line_chars"] == 0
+    assert {doc_id: row["kept"] for doc_id, row in found.items()} == {1: False, 2: True, 3: True}
+
+
 def test_encoding_equals_the_library(documents, texts, library):
     filled = [text or "" for text in texts]
     ids = [part.ids for part in library.encode_batch(filled, add_special_tokens=False)]
