@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import sha256
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ WINDOW = 13
 """Words in a row that count as a benchmark passage."""
 MIN_COVERAGE = 0.05
 """Share of a document's words inside such passages from which it counts as contaminated."""
-MAX_BENCHMARK_BYTES = 64 << 20
-"""Largest benchmark text that is sent to every worker at once."""
+AUTOMATON_BYTES = 4 << 20
+"""About how much benchmark text one automaton holds; larger benchmarks get several."""
 
 LETTERS = np.full(256, 0x20, np.uint8)
 LETTERS[0x80:] = np.arange(0x80, 0x100)
@@ -118,43 +119,76 @@ class PassageAutomaton:
                 reach = self.length[holder]
 
 
-def passage_automaton(benchmark: DataFrame, window: int) -> Broadcast[bytes]:
-    """Build the automaton of a benchmark table (``item_id``, ``text``) and send it to the workers.
+def passage_automata(benchmark: DataFrame, window: int) -> list[Broadcast[bytes]]:
+    """Build the automata of a benchmark table (``item_id``, ``text``) and send them to the workers.
 
-    Items without an id or without words are left out. Benchmarks do not grow with the corpus; one
-    over ``MAX_BENCHMARK_BYTES`` is refused and has to be given in parts.
+    Items without an id or without words are left out. Items are dealt by a hash to as many automata
+    as the benchmark's size asks for, and built one automaton at a time.
     """
     filled = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("string"), "text")
     size = filled.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; give at most {MAX_BENCHMARK_BYTES} at once")
-    rows = filled.collect()
-    words = normal_words(pa.array([row["text"] for row in rows], pa.string()))
-    names = words.vocabulary.to_pylist()
-    parts = [[names[code] for code in words.codes[start:end]] for start, end in zip(words.offsets[:-1], words.offsets[1:])]
-    automaton = PassageAutomaton.of([(row["item_id"], part) for row, part in zip(rows, parts) if part], window)
-    return benchmark.sparkSession.sparkContext.broadcast(cloudpickle.dumps(automaton))
-
-
-def find_passages(texts: pa.Array, automaton: PassageAutomaton) -> tuple[np.ndarray, np.ndarray, list[set[str]]]:
-    """For each text: its words, its words inside benchmark windows, and the items these belong to."""
-    words = normal_words(texts)
-    number = len(texts)
-    numbers = np.array([automaton.numbers.get(word, -1) for word in words.vocabulary.to_pylist()], np.int64)
-    codes = numbers[words.codes] if len(numbers) else words.codes
-    known = np.concatenate([[False], codes >= 0, [False]])
-    starts, ends = np.flatnonzero(known[1:] & ~known[:-1]), np.flatnonzero(known[:-1] & ~known[1:])
-    items: list[set[str]] = [set() for _ in range(number)]
-    hit = np.zeros(len(codes), bool)
-    if automaton.numbers:
-        for start, end in zip(*(x[ends - starts >= automaton.shortest].tolist() for x in (starts, ends))):
-            borders = words.offsets[np.searchsorted(words.offsets, start, side="right") : np.searchsorted(words.offsets, end)]
-            for first, last in zip([start, *borders.tolist()], [*borders.tolist(), end]):
-                document = int(np.searchsorted(words.offsets, first, side="right")) - 1
-                for at, size, names in automaton.matches(codes[first:last].tolist()):
-                    hit[first + at - size : first + at] = True
-                    items[document] |= names
-    return np.diff(words.offsets), np.bincount(words.documents[hit], minlength=number), items
+    number, shared = max(1, -(-size // AUTOMATON_BYTES)), []
+    for place in range(number):
+        rows = filled.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(number)) == place).collect()
+        words = normal_words(pa.array([row["text"] for row in rows], pa.string()))
+        names = words.vocabulary.to_pylist()
+        parts = [[names[code] for code in words.codes[start:end]] for start, end in zip(words.offsets[:-1], words.offsets[1:])]
+        automaton = PassageAutomaton.of([(row["item_id"], part) for row, part in zip(rows, parts) if part], window)
+        shared.append(benchmark.sparkSession.sparkContext.broadcast(compress(cloudpickle.dumps(automaton), 1)))
+    return shared
+
+
+class Passages:
+    """Benchmark passages in some texts, gathered from one automaton after the other."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.words = normal_words(texts)
+        self.n_words = np.diff(self.words.offsets)
+        self.hit = np.zeros(len(self.words.codes), bool)
+        """For each word, whether it lies inside a passage."""
+        self.items: list[set[str]] = [set() for _ in range(len(texts))]
+        """For each text, the items that its passages belong to."""
+
+    @property
+    def n_hit(self) -> np.ndarray:
+        """For each text, its words inside passages."""
+        return np.bincount(self.words.documents[self.hit], minlength=len(self.items))
+
+    def search(self, automaton: PassageAutomaton) -> None:
+        """Add the passages of one automaton's items."""
+        words = self.words
+        numbers = np.array([automaton.numbers.get(word, -1) for word in words.vocabulary.to_pylist()], np.int64)
+        codes = numbers[words.codes] if len(numbers) else words.codes
+        known = np.concatenate([[False], codes >= 0, [False]])
+        starts, ends = np.flatnonzero(known[1:] & ~known[:-1]), np.flatnonzero(known[:-1] & ~known[1:])
+        if automaton.numbers:
+            for start, end in zip(*(x[ends - starts >= automaton.shortest].tolist() for x in (starts, ends))):
+                borders = words.offsets[np.searchsorted(words.offsets, start, side="right") : np.searchsorted(words.offsets, end)]
+                for first, last in zip([start, *borders.tolist()], [*borders.tolist(), end]):
+                    document = int(np.searchsorted(words.offsets, first, side="right")) - 1
+                    for at, size, names in automaton.matches(codes[first:last].tolist()):
+                        self.hit[first + at - size : first + at] = True
+                        self.items[document] |= names
+
+
+def find_passages(batches: Iterator[pa.RecordBatch], shared: list[Broadcast[bytes]]) -> Iterator[tuple[pa.RecordBatch, Passages]]:
+    """The rows in runs of bounded size, with their passages.
+
+    A single automaton stays loaded. Of several, one at a time is loaded and searches a whole batch.
+    """
+    load = lambda each: cloudpickle.loads(decompress(each.value))
+    only = load(shared[0]) if len(shared) == 1 else None
+    for batch in batches:
+        for group in ([part] for part in slices([batch])) if only else [list(slices([batch]))]:
+            found = [Passages(text_column(part["text"])) for part in group]
+            for each in shared:
+                search_all(found, only or load(each))
+            yield from zip(group, found)
+
+
+def search_all(found: list[Passages], automaton: PassageAutomaton) -> None:
+    for passages in found:
+        passages.search(automaton)
 
 
 def is_contaminated(n_words: np.ndarray, n_hit: np.ndarray, coverage: float) -> np.ndarray:
@@ -171,14 +205,13 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     Null and empty texts have no words and are clean. Repeated documents give repeated results;
     repeated items count once. Without documents or items nothing is found. Other columns are ignored.
     """
-    shared = passage_automaton(benchmark, window)
+    shared = passage_automata(benchmark, window)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = cloudpickle.loads(shared.value)
-        for batch in slices(batches):
-            n_words, n_hit, items = find_passages(text_column(batch["text"]), automaton)
-            digests = [sha256(",".join(sorted(names)).encode()).hexdigest() for names in items]
-            columns = [pa.array(n_words), pa.array(n_hit), pa.array(map(len, items), pa.int64()), pa.array(digests, pa.string())]
+        for batch, found in find_passages(batches, shared):
+            n_words, n_hit = found.n_words, found.n_hit
+            digests = [sha256(",".join(sorted(names)).encode()).hexdigest() for names in found.items]
+            columns = [pa.array(n_words), pa.array(n_hit), pa.array(map(len, found.items), pa.int64()), pa.array(digests, pa.string())]
             columns = [batch["doc_id"].cast(pa.int64()), *columns, pa.array(is_contaminated(n_words, n_hit, coverage))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
 
@@ -188,13 +221,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = MIN_COVERAGE) -> DataFrame:
     """The documents, with all their columns, whose share of benchmark passages stays under ``coverage``."""
-    shared = passage_automaton(benchmark, window)
+    shared = passage_automata(benchmark, window)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = cloudpickle.loads(shared.value)
-        for batch in slices(batches):
-            n_words, n_hit, _ = find_passages(text_column(batch["text"]), automaton)
-            yield batch.filter(pa.array(~is_contaminated(n_words, n_hit, coverage)))
+        for batch, found in find_passages(batches, shared):
+            yield batch.filter(pa.array(~is_contaminated(found.n_words, found.n_hit, coverage)))
 
     return documents.mapInArrow(clean, documents.schema)
 

@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from spendlens.llm.bpe import bpe_round_trip, decoded, default_tokenizer, encoded
+from spendlens.llm import decontamination
 from spendlens.llm.decontamination import contamination, without_contaminated
 from spendlens.llm.language_id import fit_language_model, held_out, predict_language
 from spendlens.llm.quality_rules import kept_by_rules, quality_rules
@@ -145,6 +146,18 @@ def test_contamination(spark, with_short_items):
     assert clean == {row[0] for row in expected if not row[-1]}
 
 
+def test_benchmark_of_several_automata(spark, monkeypatch):
+    """One document has passages of items that lie in different automata."""
+    items = [(number, " ".join(f"i{number}w{i}" for i in range(14))) for number in range(12)]
+    rows = [(1, " and ".join(text for _, text in items)), (2, items[3][1]), (3, "nothing of it")]
+    documents, benchmark = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string")
+    whole = {tuple(row) for row in contamination(documents, benchmark).collect()}
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 200)
+    assert len(decontamination.passage_automata(benchmark, 13)) > 3
+    assert {tuple(row) for row in contamination(documents, benchmark).collect()} == whole
+    assert {row[:4] for row in whole} == {(1, 12 * 14 + 11, 12 * 14, 12), (2, 14, 14, 1), (3, 3, 0, 0)}
+
+
 def test_language_of_held_out_documents(spark):
     """Made-up languages: each has letters of its own and some that all share."""
     chance = random.Random(4)
