@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.bpe import default_tokenizer, encoded
-from spendlens.llm.decontamination import without_contaminated
+from spendlens.llm.decontamination import without_passages
 from spendlens.llm.jaccard_join import jaccard_components
 from spendlens.llm.quality_rules import kept_by_rules
 from spendlens.llm.shared import stored
@@ -28,21 +28,27 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
     return documents.join(components, "doc_id", "left_anti")
 
 
+def with_kept_text(cut: DataFrame, documents: DataFrame) -> DataFrame:
+    """The columns of ``documents`` with the text that was kept, and its length where they have one."""
+    left = cut.withColumn("text", F.col("kept"))
+    if "n_chars" in documents.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return left.select(documents.columns)
+
+
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Cut every passage of 400 bytes that the corpus has more than once, and drop documents left without a word.
 
     Texts without such passages stay as they are.
     """
     cut = without_repeated_bytes(documents, as_text=True)
-    left = cut.withColumn("text", F.col("kept")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    if "n_chars" in documents.columns:
-        left = left.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return left.select(documents.columns)
+    return with_kept_text(cut, documents).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def decontaminate(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which passages of the benchmark items make up a twentieth or more."""
-    return without_contaminated(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Drop documents of which passages of the benchmark items make up a twentieth or more, and cut such passages from the others."""
+    cut = without_passages(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return with_kept_text(cut.where("NOT contaminated"), documents)
 
 
 def tokenise(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

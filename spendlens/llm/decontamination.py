@@ -1,7 +1,8 @@
-"""Find and remove documents that contain passages of benchmark items."""
+"""Find passages of benchmark items in documents; cut them out or remove the documents."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import sha256
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendlens.llm.words import Words, rewritten, slices, split_words, text_column
 
@@ -22,6 +24,8 @@ MIN_COVERAGE = 0.05
 AUTOMATON_BYTES = 4 << 20
 """About how much benchmark text one automaton holds; larger benchmarks get several."""
 
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
 LETTERS = np.full(256, 0x20, np.uint8)
 LETTERS[0x80:] = np.arange(0x80, 0x100)
 LETTERS[ord("0") : ord("9") + 1] = np.arange(ord("0"), ord("9") + 1)
@@ -29,6 +33,10 @@ LETTERS[ord("a") : ord("z") + 1] = LETTERS[ord("A") : ord("Z") + 1] = np.arange(
 """Lower-cases A to Z and turns every other ASCII character but digits and letters into a space."""
 
 
+WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
+"""A word of :func:`normal_words` where it stands in its text."""
+
+
 def normal_words(texts: pa.Array) -> Words:
     """Words as runs of letters, digits and anything beyond ASCII, in lower case."""
     return split_words(rewritten(texts, LETTERS))
@@ -170,6 +178,15 @@ class Passages:
                         self.hit[first + at - size : first + at] = True
                         self.items[document] |= names
 
+    def spans(self, place: int, text: str) -> list[tuple[int, int]]:
+        """Start and end, in characters, of the runs of hit words in the text at a place."""
+        hit = self.hit[self.words.offsets[place] : self.words.offsets[place + 1]]
+        if not hit.any():
+            return []
+        change = np.diff(np.concatenate([[0], hit.astype(np.int8), [0]]))
+        words = [word.span() for word in WORD.finditer(text)]
+        return [(words[first][0], words[end - 1][1]) for first, end in zip(np.flatnonzero(change > 0), np.flatnonzero(change < 0))]
+
 
 def find_passages(batches: Iterator[pa.RecordBatch], shared: list[Broadcast[bytes]]) -> Iterator[tuple[pa.RecordBatch, Passages]]:
     """The rows in runs of bounded size, with their passages.
@@ -230,6 +247,32 @@ def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
     return documents.mapInArrow(clean, documents.schema)
 
 
+def without_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = MIN_COVERAGE) -> DataFrame:
+    """The documents with their benchmark passages and the text without them.
+
+    Adds ``spans``, the ``start`` and ``end`` of each passage in characters from 0, ``kept``, the text
+    outside of them, and ``contaminated`` as in :func:`contamination`; columns of these names are
+    replaced. Passages that touch or overlap are one span. Texts without a passage stay as they are.
+    """
+    shared = passage_automata(benchmark, window)
+    documents = documents.drop("spans", "kept", "contaminated")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in find_passages(batches, shared):
+            texts = batch["text"].to_pylist()
+            spans = [found.spans(place, text or "") for place, text in enumerate(texts)]
+            for place, gone in enumerate(spans):
+                if gone:
+                    borders = zip([0, *(end for _, end in gone)], [*(start for start, _ in gone), None])
+                    texts[place] = "".join(texts[place][start:end] for start, end in borders)
+            named = pa.array([[{"start": start, "end": end} for start, end in gone] for gone in spans], SPANS)
+            columns = [*batch.columns, named, pa.array(texts, pa.string()), pa.array(is_contaminated(found.n_words, found.n_hit, coverage))]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "spans", "kept", "contaminated"])
+
+    added = StructType.fromDDL("spans array<struct<start: int, end: int>>, kept string, contaminated boolean")
+    return documents.mapInArrow(cut, StructType([*documents.schema, *added]))
+
+
 def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in all documents of a folder."""
     return contamination(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from spendlens.llm.bpe import bpe_round_trip, decoded, default_tokenizer, encoded
 from spendlens.llm import decontamination
-from spendlens.llm.decontamination import contamination, without_contaminated
+from spendlens.llm.decontamination import contamination, without_contaminated, without_passages
 from spendlens.llm.language_id import fit_language_model, held_out, predict_language
 from spendlens.llm.quality_rules import kept_by_rules, quality_rules
 from spendlens.llm.shared import new_folder
@@ -146,6 +146,23 @@ def test_contamination(spark, with_short_items):
     assert clean == {row[0] for row in expected if not row[-1]}
 
 
+def test_passages_are_cut_from_long_documents(spark):
+    """Also where a document is long enough to count as clean."""
+    item = " ".join(f"Item{i}" for i in range(15))
+    before, after = " ".join(f"é{i}" for i in range(200)), " ".join(f"w{i}" for i in range(200))
+    rows = [(1, f"{before}: {item.upper()}! {after}"), (2, f"{item}. {item}"), (3, before), (4, None)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {row["doc_id"]: row for row in without_passages(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    start = len(before) + 2
+    assert [tuple(span) for span in found[1]["spans"]] == [(start, start + len(item))]
+    assert {doc_id: (row["kept"], row["contaminated"]) for doc_id, row in found.items()} == {
+        1: (f"{before}: ! {after}", False),
+        2: ("", True),
+        3: (before, False),
+        4: (None, False),
+    }
+
+
 def test_benchmark_of_several_automata(spark, monkeypatch):
     """One document has passages of items that lie in different automata."""
     items = [(number, " ".join(f"i{number}w{i}" for i in range(14))) for number in range(12)]
