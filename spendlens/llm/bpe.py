@@ -29,8 +29,8 @@ LATIN_WORD = re.compile(
 )
 """The same cut for texts that match ``LATIN``, whose letters can be listed; it takes less than half the time."""
 
-KEPT_WORDS = 400_000
-"""Encodings that a Python worker keeps; beyond this it forgets them and goes on."""
+KEPT_WORDS = 300_000
+"""Words after which a Python worker forgets those that it has not met since the last time it forgot some."""
 KEPT_PAIRS = 300_000
 """Pairs of tokens whose check a task remembers."""
 
@@ -140,7 +140,9 @@ class Encoder:
         """``encode_words`` gives distinct words with their ids; ``special`` are texts with an id of their own."""
         self.encode_words, self.special = encode_words, special
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
+        self.special_ids = {name: np.array([number], "<u4").tobytes() for name, number in special.items()}
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
@@ -149,10 +151,13 @@ class Encoder:
             parts = self.cut.split(text) if self.special else [text]
             cut.append([word for part in parts for word in ([part] if part in self.special else cut_words(part))])
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        self.known |= {name: np.array([number], "<u4").tobytes() for name, number in self.special.items()}
-        fresh = [word for word in set().union(*cut) if word not in self.known]
-        self.known |= {word: np.array(tokens, "<u4").tobytes() for word, tokens in self.encode_words(fresh)}
+            self.earlier, self.known = self.known, {}
+        self.known |= self.special_ids
+        fresh = set().union(*cut).difference(self.known)
+        again = fresh.intersection(self.earlier)
+        self.known |= {word: self.earlier[word] for word in again}
+        fresh -= again
+        self.known |= {word: np.array(tokens, "<u4").tobytes() for word, tokens in self.encode_words(list(fresh))}
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in cut]
 
 
