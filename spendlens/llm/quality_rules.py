@@ -18,9 +18,9 @@ MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUPLICATE_LINES = 0.3
 """Largest share of a document's words' characters on lines seen before."""
 MAX_REPEATED_CHARACTERS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
-"""Largest share of characters inside repeated runs of so many words."""
-FRAME_CHARACTERS = 200
-"""Characters that may repeat in any document, so that a short one can end with the line it begins with."""
+"""Largest share of characters inside further copies of runs of so many words."""
+FRAME_LINES = 2
+"""A header may return as the footer: one of the last lines may equal one of so many first ones."""
 
 SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -29,24 +29,39 @@ SCHEMA = (
 )
 
 
-def repeated_windows(words: Words, hashes: np.ndarray, length: int, among: np.ndarray | None = None) -> np.ndarray:
-    """Starts of runs of ``length`` words that their own document has at least twice.
+def repeated_windows(words: Words, hashes: np.ndarray, length: int, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of runs of ``length`` words that their own document has at least twice, and those of them that are not the first.
 
     ``among`` limits the search to these starts: only where a shorter run repeats can a longer one.
     """
     if len(words.codes) < length:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     documents = words.documents
     starts = np.arange(len(hashes) - length + 1) if among is None else among[among + length <= len(hashes)]
     starts = starts[documents[starts] == documents[starts + length - 1]]
     keys = joined(window_hashes(hashes, length)[starts], mixed(documents[starts].astype(np.uint64)))
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    same = keys[1:] == keys[:-1]
-    twice = np.zeros(len(keys), bool)
-    twice[1:] |= same
-    twice[:-1] |= same
-    return np.sort(starts[order[twice]])
+    later = np.zeros(len(keys), bool)
+    later[1:] = keys[1:] == keys[:-1]
+    twice = later.copy()
+    twice[:-1] |= later[1:]
+    return np.sort(starts[order[twice]]), np.sort(starts[order[later]])
+
+
+def footers(texts: pa.Array, words: Words, documents: np.ndarray) -> np.ndarray:
+    """Which words stand on a closing line that repeats the header, for the given documents."""
+    marks = np.zeros(len(words.codes), bool)
+    for document in documents.tolist():
+        lines = [line.split() for line in texts[document].as_py().encode().split(b"\n")]
+        lines = [line for line in lines if line]
+        end = words.offsets[document + 1]
+        for line in lines[: FRAME_LINES - 1 : -1][:FRAME_LINES]:
+            if line in lines[:FRAME_LINES]:
+                marks[end - len(line) : end] = True
+                break
+            end -= len(line)
+    return marks
 
 
 def repeated_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +98,7 @@ def figures(texts: pa.Array) -> dict[str, np.ndarray]:
 
     n_words, word_chars = np.diff(words.offsets), characters(np.ones(len(lengths), bool))
     hashes = mixed(words.codes.astype(np.uint64) + np.uint64(1))
-    starts = repeated_windows(words, hashes, 3)
+    starts, _ = repeated_windows(words, hashes, 3)
     repeated = np.bincount(documents[covered_by(starts, 3, len(lengths))], minlength=number)
     dup_lines, dup_line_chars = repeated_lines(texts)
     symbols = count_symbols(texts)
@@ -91,10 +106,13 @@ def figures(texts: pa.Array) -> dict[str, np.ndarray]:
     kept = ~base_failed & (symbols <= MAX_SYMBOLS_PER_WORD * n_words) & (dup_line_chars <= MAX_DUPLICATE_LINES * word_chars)
     found = {"n_words": n_words, "word_chars": word_chars, "n_symbols": symbols, "n_dup_lines": dup_lines, "n_repeat_words": repeated}
     found |= {"base_failed": base_failed, "kept": kept, "dup_line_chars": dup_line_chars.astype(np.int64)}
+    counted = None
     for length, share in MAX_REPEATED_CHARACTERS.items():
-        starts = repeated_windows(words, hashes, length, starts)
-        found[f"repeat_chars_{length}"] = characters(covered_by(starts, length, len(lengths)))
-        found["kept"] = found["kept"] & (found[f"repeat_chars_{length}"] <= np.maximum(share * word_chars, FRAME_CHARACTERS))
+        starts, later = repeated_windows(words, hashes, length, starts)
+        if counted is None:
+            counted = ~footers(texts, words, np.unique(documents[later]))
+        found[f"repeat_chars_{length}"] = characters(covered_by(later, length, len(lengths)) & counted)
+        found["kept"] = found["kept"] & (found[f"repeat_chars_{length}"] <= share * word_chars)
     return found
 
 
@@ -109,11 +127,14 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     """Measure repetition and symbols of every document and say which documents to keep.
 
     Words are runs of anything but ASCII white space. Rolling hashes find runs of 3 to 10 words
-    that a document has more than once; the characters inside such runs and on repeated lines are
-    set against all characters of words. A short document may repeat a header as its footer. Needs ``doc_id`` and ``text``; other columns are ignored.
+    that a document has more than once; the characters inside their further copies and on repeated
+    lines are set against all characters of words. One of the last two lines may repeat one of the
+    first two, so a short document can close with its header. Needs ``doc_id`` and ``text``; other
+    columns are ignored.
 
     Null and empty texts have no words and are rejected, like all texts under 50 words. Repeated
-    rows give repeated results. An empty table gives an empty result.
+    rows give repeated results. An empty table gives an empty result. A text longer than a few
+    megabytes is measured by itself, at some 20 times its size in memory.
     """
     return documents.select("doc_id", "text").mapInArrow(measure, SCHEMA)
 
