@@ -52,6 +52,8 @@ class Passages:
     """A hash for each passage of many such contents; their numbers of passages are given."""
     first_stays: bool
     """Whether a passage stays in the document with the smallest id, or goes everywhere."""
+    slice_bytes: int
+    """Text handled at once inside a task, unless a single document is longer."""
 
 
 def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -124,7 +126,7 @@ def repeated_ranges(rows: DataFrame, passages: Passages) -> DataFrame:
     """
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=passages.slice_bytes):
             found, _, _ = passages.stretches(text_column(batch["text"]))
             pairs, counts = np.unique(np.stack([found.document, found.key]), axis=1, return_counts=True) if len(found.key) else (np.zeros((2, 0), np.int64), [])
             of = [batch[name].take(pa.array(pairs[0])) for name in ("doc", "version")]
@@ -136,7 +138,7 @@ def repeated_ranges(rows: DataFrame, passages: Passages) -> DataFrame:
     wanted = keys.join(shared, "key", "left_semi").groupBy("doc", "version").agg(F.collect_set("key").alias("keys"))
 
     def list_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=passages.slice_bytes):
             found, ends, letters = passages.stretches(text_column(batch["text"]))
             asked = batch["keys"]
             asked_of = np.repeat(np.arange(batch.num_rows), np.diff(asked.offsets.to_numpy()))
@@ -221,15 +223,15 @@ def repeated_ranges(rows: DataFrame, passages: Passages) -> DataFrame:
 
 
 def with_ranges(documents: DataFrame, passages: Passages) -> DataFrame:
-    """Add ``passage_ranges`` to every document: what :func:`repeated_ranges` finds in it, null if nothing.
+    """Add a last column, ``passage_ranges``: what :func:`repeated_ranges` finds in a document, null if nothing.
 
-    Rows are told apart by id (missing ones share a number) and a hash of the text.
+    Rows are told apart by id (missing ones share a number) and a hash of the text. Columns of
+    ``documents`` may bear any names.
     """
-    row_key = {"passage_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "passage_version": F.xxhash64("text")}
-    keyed = documents.withColumns(row_key)
-    ranges = repeated_ranges(keyed.selectExpr("passage_doc AS doc", "passage_version AS version", "text"), passages)
-    ranges = ranges.selectExpr("doc AS passage_doc", "version AS passage_version", "ranges AS passage_ranges")
-    return keyed.join(ranges, list(row_key), "left").drop(*row_key)
+    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64("text").alias("version")]
+    ranges = repeated_ranges(documents.select(*key, "text"), passages)
+    rows = documents.select(*key, F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"))
+    return rows.join(ranges, ["doc", "version"], "left").select("row.*", F.col("ranges").alias("passage_ranges"))
 
 
 def covered(ranges: pa.ListArray, begins: np.ndarray, total: int) -> np.ndarray:

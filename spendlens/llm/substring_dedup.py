@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.llm.repeats import Passages, Stretches, anchored, covered, with_ranges
-from spendlens.llm.words import joined, mixed, slices, split_words, text_column, window_hashes
+from spendlens.llm.words import SLICE_BYTES, joined, mixed, slices, split_words, text_column, window_hashes
 
 WINDOW = 50
 """Words in a passage."""
@@ -62,6 +62,7 @@ WORD_PASSAGES = Passages(
     content=lambda windows, first, last: windows[first : last + 1].tobytes(),
     hashes=lambda contents, _: np.frombuffer(b"".join(contents.to_pylist()), np.uint64),
     first_stays=True,
+    slice_bytes=SLICE_BYTES,
 )
 
 

@@ -67,6 +67,7 @@ BYTE_PASSAGES = Passages(
     content=lambda letters, first, last: letters[first : last + WINDOW].tobytes(),
     hashes=suffix_hashes,
     first_stays=False,
+    slice_bytes=1 << 20,
 )
 
 
@@ -80,24 +81,25 @@ def without_repeated_bytes(documents: DataFrame, as_text: bool = False) -> DataF
     Phrases whose trigger is found once are dropped. The suffixes of the others are put in order of
     their first 400 bytes' hashes, where repeats are neighbours.
 
-    Null and empty texts have no bytes. Rows that are equal in id and text count as one document, so
-    they do not remove each other. Other columns of ``documents`` stay, unless they bear a new one's name.
+    Null and empty texts have no bytes. Repeated rows are copies of each other, so from 400 bytes on
+    nothing is left of them. Other columns of ``documents`` stay, unless they bear a new one's name.
+    A single text needs about 50 bytes of memory for each of its own and must be under 256 MB.
 
     ``kept`` is binary. With ``as_text`` it is a string, without the rest of characters that a cut splits.
     """
     counts = ("n_bytes", "n_removed", "n_spans")
     documents = documents.drop(*counts, "kept")
-    given = documents.columns
     schema = StructType([*documents.schema, *(StructField(name, LongType()) for name in counts)])
     names = schema.add("kept", "string" if as_text else "binary").names
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=BYTE_PASSAGES.slice_bytes):
+            *columns, ranges = batch.columns
             texts = pa.concat_arrays([text_column(batch["text"]), pa.array([], pa.string())])
             lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
             ends = np.insert(np.cumsum(lengths), 0, 0)
             letters = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-            gone = covered(batch["passage_ranges"], ends[:-1], len(letters))
+            gone = covered(ranges, ends[:-1], len(letters))
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
             opens[ends[:-1][lengths > 0]] = gone[ends[:-1][lengths > 0]]
@@ -107,11 +109,10 @@ def without_repeated_bytes(documents: DataFrame, as_text: bool = False) -> DataF
             kept = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(kept), pa.py_buffer(letters[~gone].copy())])
             if as_text:
                 kept = pa.array((content.decode("utf-8", "ignore") for content in kept.to_pylist()), pa.string())
-            columns = [batch[name] for name in given] + [pa.array(x) for x in (lengths, removed, count(opens))]
+            columns += [pa.array(x) for x in (lengths, removed, count(opens))]
             yield pa.RecordBatch.from_arrays([*columns, kept], names)
 
-    found = with_ranges(documents, BYTE_PASSAGES).select(*given, "passage_ranges")
-    return found.mapInArrow(cut, schema)
+    return with_ranges(documents, BYTE_PASSAGES).mapInArrow(cut, schema)
 
 
 def suffix_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

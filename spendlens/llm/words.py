@@ -53,10 +53,10 @@ def pieces(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         start = stop
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows in runs that hold a bounded amount of ``column``."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in runs that hold about ``size`` bytes of ``column``."""
     for batch in batches:
-        for start, length in pieces(batch[column]):
+        for start, length in pieces(batch[column], size):
             yield batch.slice(start, length)
 
 
