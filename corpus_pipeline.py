@@ -28,12 +28,18 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
     return documents.join(components, "doc_id", "left_anti")
 
 
+def packed(documents: DataFrame) -> DataFrame:
+    """Id, text and everything else in one column, so that no other name can clash with an operator's own."""
+    others = [F.col(f"`{name}`") for name in documents.columns if name != "text"]
+    return documents.select("doc_id", "text", F.struct(*others).alias("others"))
+
+
 def with_kept_text(cut: DataFrame, documents: DataFrame) -> DataFrame:
     """The columns of ``documents`` with the text that was kept, and its length where they have one."""
-    left = cut.withColumn("text", F.col("kept"))
+    now = {"text": F.col("kept")}
     if "n_chars" in documents.columns:
-        left = left.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return left.select(documents.columns)
+        now["n_chars"] = F.length("kept").cast(documents.schema["n_chars"].dataType)
+    return cut.select(*(now.get(name, F.col(f"others.`{name}`")).alias(name) for name in documents.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -41,13 +47,13 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str
 
     Texts without such passages stay as they are.
     """
-    cut = without_repeated_bytes(documents, as_text=True)
+    cut = without_repeated_bytes(packed(documents), as_text=True)
     return with_kept_text(cut, documents).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def decontaminate(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which passages of the benchmark items make up a twentieth or more, and cut such passages from the others."""
-    cut = without_passages(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    cut = without_passages(packed(documents), spark.read.parquet(f"{folder}/benchmark.parquet"))
     return with_kept_text(cut.where("NOT contaminated"), documents)
 
 
