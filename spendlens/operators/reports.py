@@ -1,140 +1,66 @@
 """Report functions: the explores of the BI model as DataFrame jobs.
 
-Each explore is a fact (or audit table) left-joined many-to-one to dimensions,
-then grouped by the caller's columns with a fixed set of measures. Dimensions are
-made unique on their join key first, so a join can never multiply fact rows, and
-Catalyst drops joins whose columns a report does not use.
+The first five are requests to the explores, with a default for each; callers can
+choose other dimensions, measures and filters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions import TOP_CANDIDATE
 from spendlens.operators import sqltext as q
 from spendlens.operators import concentration, quality, sourcing  # register their views
-from spendlens.operators.common import keep_smallest_per_key, one_row
-from spendlens.operators.marts import LIMIT_USD, valid_rows
-
-
-def _unique(dim: DataFrame, key: str) -> DataFrame:
-    """One row per key (the smallest row), so a left join stays many-to-one."""
-    return keep_smallest_per_key(dim.filter(F.col(key).isNotNull()), key, [c for c in dim.columns if c != key])
-
-
-def _prefixed(dim: DataFrame, prefix: str) -> DataFrame:
-    return dim.select(*[F.col(c).alias(prefix + c) for c in dim.columns])
-
-
-def spend_measures(limit_usd: float = LIMIT_USD) -> dict[str, Column]:
-    """The spend explore's measures over fact rows joined to the supplier dimension."""
-    above = F.col("monto_usd") > limit_usd
-    raw = F.sum("monto_usd")
-    hom = F.sum("monto_homogeneo_usd")
-    count = F.count("invoice_key")
-    above_count = F.count_if(above)
-    return {
-        "invoice_count": count,
-        "supplier_count": F.count_distinct("id_proveedor"),
-        "raw_usd_spend": raw,
-        "homogeneous_usd_spend": hom,
-        "avg_invoice_usd": F.avg("monto_usd").cast("double"),
-        "avg_invoice_homogeneo": F.avg("monto_homogeneo_usd").cast("double"),
-        "max_invoice_usd": F.max("monto_usd"),
-        "invoices_sobre_15k": above_count,
-        "pct_sobre_15k": F.try_divide(above_count.cast("double"), count.cast("double")),
-        "gap_nominal_vs_homogeneo": (hom - raw).cast("decimal(38,9)"),
-        "registered_suppliers": F.count_distinct("s_supplier_key"),
-        "area_count": F.count_distinct("area_interna"),
-    }
-
-
-def spend_explore(fact: DataFrame, suppliers_dim: DataFrame, categories_dim: DataFrame,
-                  areas_dim: DataFrame, time_dim: DataFrame) -> DataFrame:
-    """All fact rows with supplier (``s_``), category (``c_``), area (``a_``) and month
-    (``t_``) attributes; every join is many-to-one, so row counts are unchanged."""
-    s = _prefixed(_unique(suppliers_dim, "id_proveedor"), "s_")
-    c = _prefixed(_unique(categories_dim, "category"), "c_")
-    a = _prefixed(_unique(areas_dim, "area_interna"), "a_")
-    t = _prefixed(_unique(time_dim, "periodo"), "t_")
-    return (
-        fact.join(s, fact["id_proveedor"] == s["s_id_proveedor"], "left")
-        .join(c, fact["category"] == c["c_category"], "left")
-        .join(a, fact["area_interna"] == a["a_area_interna"], "left")
-        .join(t, fact["periodo"] == t["t_periodo"], "left")
-    )
+from spendlens.operators.common import one_row
+from spendlens.operators.explores import explore_query
+from spendlens.operators.marts import valid_rows
+
+
+def _report(name: str, tables: dict[str, DataFrame], by: tuple[str, ...], measures: tuple[str, ...] | None,
+            where: Mapping[str, object] | None) -> DataFrame:
+    return explore_query(tables.__getitem__, name, by, measures, where)
 
 
 def spend_report(fact: DataFrame, suppliers_dim: DataFrame, categories_dim: DataFrame,
                  areas_dim: DataFrame, time_dim: DataFrame,
                  by: tuple[str, ...] = ("category", "area_interna", "year"),
-                 where: Column | None = None) -> DataFrame:
-    """Spend explore grouped by ``by`` with the twelve spend measures.
+                 measures: tuple[str, ...] | None = None,
+                 where: Mapping[str, object] | None = None) -> DataFrame:
+    """Spend explore grouped by ``by``, with the twelve spend measures or those chosen.
 
     Every fact row takes part (no validity filter) unless ``where`` narrows it;
     null group values form their own groups, so the groups add up to the fact.
     """
-    rows = spend_explore(fact, suppliers_dim, categories_dim, areas_dim, time_dim)
-    if where is not None:
-        rows = rows.filter(where)
-    measures = spend_measures()
-    return rows.groupBy(*by).agg(*[m.alias(k) for k, m in measures.items()])
+    tables = {"fact": fact, "dim_suppliers": suppliers_dim, "dim_categories": categories_dim,
+              "dim_areas": areas_dim, "dim_time": time_dim}
+    return _report("spend", tables, by, measures, where)
 
 
-def alert_report(alerts: DataFrame, suppliers_dim: DataFrame,
-                 by: tuple[str, ...] = ("provincia", "severity")) -> DataFrame:
+def alert_report(alerts: DataFrame, suppliers_dim: DataFrame, by: tuple[str, ...] = ("provincia", "severity"),
+                 measures: tuple[str, ...] | None = None, where: Mapping[str, object] | None = None) -> DataFrame:
     """Alert explore: alerts with supplier tax id and province, measured by ``by``."""
-    s = _unique(suppliers_dim, "id_proveedor").select(
-        F.col("id_proveedor").alias("_sid"), "cuit", "provincia"
-    )
-    rows = alerts.join(s, alerts["id_proveedor"] == s["_sid"], "left")
-    return rows.groupBy(*by).agg(
-        F.count_distinct("alert_id").alias("alert_count"),
-        F.sum("window_total_usd").alias("total_alerted_usd"),
-        F.sum("excedente_usd").alias("total_excedente_usd"),
-        F.count_distinct("id_proveedor").alias("suppliers_involucrados"),
-        F.avg(F.col("bypass_ratio").cast("double")).alias("avg_bypass_ratio"),
-    )
+    return _report("alerts", {"alert_windows": alerts, "dim_suppliers": suppliers_dim}, by, measures, where)
 
 
-def concentration_report(concentration: DataFrame, suppliers_dim: DataFrame,
-                         by: tuple[str, ...] = ("provincia",)) -> DataFrame:
+def concentration_report(concentration: DataFrame, suppliers_dim: DataFrame, by: tuple[str, ...] = ("provincia",),
+                         measures: tuple[str, ...] | None = None,
+                         where: Mapping[str, object] | None = None) -> DataFrame:
     """Concentration explore: departments with a dominant supplier, by supplier province."""
-    s = _unique(suppliers_dim, "id_proveedor").select(
-        F.col("id_proveedor").alias("_sid"), "cuit", "provincia"
-    )
-    rows = concentration.join(s, concentration["id_proveedor"] == s["_sid"], "left")
-    return rows.groupBy(*by).agg(
-        F.count_distinct(F.when(F.col("flag_favoritism_40"), F.col("area_interna"))).alias(
-            "count_favoritism"
-        ),
-        F.count(F.lit(1)).alias("supplier_rows"),
-        F.sum("spend_homogeneo").cast("decimal(38,9)").alias("spend_homogeneo"),
-    )
+    return _report("concentration", {"concentration": concentration, "dim_suppliers": suppliers_dim}, by, measures, where)
 
 
-def hhi_report(hhi: DataFrame, by: tuple[str, ...] = ("hhi_label",)) -> DataFrame:
+def hhi_report(hhi: DataFrame, by: tuple[str, ...] = ("hhi_label",), measures: tuple[str, ...] | None = None,
+               where: Mapping[str, object] | None = None) -> DataFrame:
     """HHI explore: departments, mean index and high-risk departments per group."""
-    return hhi.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("area_count"),
-        F.avg("hhi_score").alias("avg_hhi"),
-        F.count_distinct(
-            F.when(F.col("concentration_risk") == "RIESGO ALTO", F.col("area_interna"))
-        ).alias("areas_alto_riesgo"),
-    )
+    return _report("hhi", {"hhi": hhi}, by, measures, where)
 
 
-def sourcing_report(candidates: DataFrame, by: tuple[str, ...] = ("candidacy_status",)) -> DataFrame:
+def sourcing_report(candidates: DataFrame, by: tuple[str, ...] = ("candidacy_status",),
+                    measures: tuple[str, ...] | None = None, where: Mapping[str, object] | None = None) -> DataFrame:
     """Sourcing explore: categories per group with savings totals of top candidates."""
-    top = F.col("candidacy_status") == TOP_CANDIDATE
-    return candidates.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("categories"),
-        F.sum(F.when(top, F.col("min_savings_usd"))).cast("decimal(38,0)").alias("total_min_savings"),
-        F.sum(F.when(top, F.col("base_savings_usd"))).cast("decimal(38,0)").alias("total_base_savings"),
-        F.sum(F.when(top, F.col("max_savings_usd"))).cast("decimal(38,0)").alias("total_max_savings"),
-        F.count_distinct(F.when(top, F.col("category"))).alias("candidate_count"),
-    )
+    return _report("sourcing", {"candidates": candidates}, by, measures, where)
 
 
 GRAINS = ("day", "week", "month", "quarter", "year", "month_of_year")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import quality, reports, staging, suppliers
+from spendlens.operators import cases, explores, quality, reports, staging, suppliers
 from spendlens.operators.audit import ALERT_COLUMNS
 from spendlens.operators.sourcing import SCENARIO_COLUMNS
 from spendlens.plans.layers import Layers
@@ -168,6 +168,16 @@ def spend_report_job(spark: SparkSession, root: str) -> DataFrame:
                                 lay.dim_time)
 
 
+def explore_query_job(spark: SparkSession, root: str) -> DataFrame:
+    lay = _layers(spark, root)
+    return explores.severe_alerts_by_quarter(lambda table: getattr(lay, table))
+
+
+def split_purchase_cases_job(spark: SparkSession, root: str) -> DataFrame:
+    lay = _layers(spark, root)
+    return cases.split_purchase_cases(lay.fact, lay.threshold, lay.days)
+
+
 def alert_report_job(spark: SparkSession, root: str) -> DataFrame:
     lay = _layers(spark, root)
     return reports.alert_report(lay.alert_windows, lay.dim_suppliers)
