@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import audit, concentration, marts, quality, sourcing
+from spendlens.operators import audit, concentration, marts, profile, quality, sourcing
 from spendlens.operators.common import one_row
 from spendlens.operators.currency import currency_factors
 from spendlens.plans.layers import Layers
 from spendlens.sources import RAW_TABLES, read_raw_tables, warehouse_root
-from spendlens.sources.raw import RAW_DESCRIPTIONS
+from spendlens.sources.raw import RAW_DESCRIPTIONS, described
 from spendlens.sources.tables import DEFAULT_PREFIX, layer_database, publish_table, publish_view
 
 STAGING_TABLES = {
@@ -54,7 +54,7 @@ def publish_raw(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str,
                 prefix: str = DEFAULT_PREFIX) -> dict[str, DataFrame]:
     """Write the raw inputs unchanged as all-string tables; return them read back."""
     for name in RAW_TABLES:
-        publish_table(raw[name], "raw", name, warehouse, RAW_DESCRIPTIONS[name], prefix)
+        publish_table(described(raw[name], name), "raw", name, warehouse, RAW_DESCRIPTIONS[name], prefix)
     return {name: _table(spark, "raw", name, prefix) for name in RAW_TABLES}
 
 
@@ -70,6 +70,13 @@ def raw_load(spark: SparkSession, root: str, warehouse: str | None = None,
     return _counts(spark, [("raw", n) for n in RAW_TABLES], prefix, with_layer=False)
 
 
+def raw_profile(spark: SparkSession, root: str, warehouse: str | None = None,
+                prefix: str = DEFAULT_PREFIX, fmt: str = "csv", multi_line: bool = True) -> DataFrame:
+    """Load the five raw inputs into the raw layer and profile every column of what was loaded."""
+    warehouse = warehouse or warehouse_root(spark)
+    return profile.profile_columns(publish_raw(spark, read_raw_tables(spark, root, fmt, multi_line), warehouse, prefix))
+
+
 def check_lookups(staged: dict[str, DataFrame]) -> None:
     """Refuse to build marts over repeated CPI, FX or savings keys or an empty CPI.
 

@@ -35,6 +35,51 @@ RAW_DESCRIPTIONS = {
 }
 
 
+COLUMN_DESCRIPTIONS = {
+    "proveedores": {
+        "id_proveedor": "Supplier id, such as PROV-0001; may be padded, blank or repeated",
+        "cuit": "Tax id, normally 2, 8 and 1 digits joined by dashes",
+        "nombre": "Legal name",
+        "provincia": "Province of registration, in any spelling",
+        "rubro": "Purchasing category, in any spelling",
+    },
+    "facturas": {
+        "id_factura": "Invoice id, such as FAC-00001; a repeated id is another copy or a correction",
+        "id_proveedor": "Supplier that bills; may be unknown to proveedores",
+        "monto_usd": "Amount in US dollars, with decimal comma and thousands dots",
+        "area_interna": "Department that buys",
+        "fecha": "Invoice date, day first",
+        "articulos": "Item code, or several joined by |",
+    },
+    "ipc": {
+        "periodo_ipc": "Month, as year and month in six digits",
+        "fecha_ipc": "Time stamp of the index value",
+        "ipc": "Consumer price index, with decimal comma",
+        "ipc_fecha_max": "Index of the base month, the same in every row",
+        "fecha_ipc_max": "Last day of the base month, day first",
+        "coeficiente": "Deflation coefficient as delivered, unreadable; staging computes it anew",
+    },
+    "tc": {
+        "tipo_cambio": "Argentine pesos for a US dollar, with decimal comma and thousands dots",
+        "periodo": "Month, as year and month in six digits",
+    },
+    "savings_proy": {
+        "rubros": "Purchasing category",
+        "factibilidad": "Chance from 0 to 1 that savings can be had, with decimal comma",
+        "kpi_min": "Lowest expected savings rate, in percent",
+        "kpi_max": "Highest expected savings rate, in percent",
+        "variacion": "Stated difference between both rates, in percent",
+    },
+}
+
+
+def described(df: DataFrame, table: str) -> DataFrame:
+    """The raw table with a description on every column, which a catalog table keeps."""
+    for column, text in COLUMN_DESCRIPTIONS[table].items():
+        df = df.withMetadata(column, {"comment": text})
+    return df
+
+
 def _table_path(root: str, table: str, fmt: str) -> str:
     ext = {"parquet": ".parquet", "csv": ".csv"}[fmt]
     return root.rstrip("/") + "/" + table + ext
