@@ -7,7 +7,7 @@ a single supplier, 10000/n for n equal ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import concentration_risk, favoritism_severity, hhi_label
@@ -32,15 +32,12 @@ def _share(part: str, whole: str) -> F.Column:
     return F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
 
 
-def concentration_by_area(fact: DataFrame) -> DataFrame:
-    """Each supplier's share of its department's spend, with rank, HHI component,
-    top-1, top-5 and favouritism flags.
+def supplier_shares(fact: DataFrame) -> DataFrame:
+    """Each supplier's share of its department's spend, with the department's totals.
 
-    Department totals are an aggregate of the per-supplier rows joined back by
-    department (a department-sized result that adaptive execution broadcasts from
-    its measured size), so no window has to hold a whole department. Ranks come from a range-partitioned
-    global sort (``rank_within_groups``), which spreads a large department over
-    many tasks.
+    Totals are an aggregate of the per-supplier rows joined back by department (a
+    department-sized result that adaptive execution broadcasts from its measured
+    size), so no window has to hold a whole department.
     """
     per = supplier_spend_by_area(fact)
     totals = per.groupBy("area_interna").agg(
@@ -49,17 +46,29 @@ def concentration_by_area(fact: DataFrame) -> DataFrame:
         F.sum("invoice_count").alias("area_invoices"),
         F.count(F.lit(1)).alias("area_supplier_count"),
     )
-    with_totals = per.join(totals, "area_interna", "inner")
-    shared = with_totals.withColumns(
+    return per.join(totals, "area_interna", "inner").withColumns(
         {
             "share_homogeneo": _share("spend_homogeneo", "area_total_homogeneo"),
             "share_usd": _share("spend_usd", "area_total_usd"),
         }
     )
+
+
+def _largest_first() -> list[Column]:
+    return [F.desc_nulls_last("spend_homogeneo"), F.asc_nulls_last("id_proveedor")]
+
+
+def concentration_by_area(fact: DataFrame) -> DataFrame:
+    """Each supplier's share of its department's spend, with rank, HHI component,
+    top-1, top-5 and favouritism flags.
+
+    Ranks come from a range-partitioned global sort (``rank_within_groups``), which
+    spreads a large department over many tasks.
+    """
     ranked = rank_within_groups(
-        shared,
+        supplier_shares(fact),
         ["area_interna"],
-        [F.col("spend_homogeneo").desc_nulls_last(), F.col("id_proveedor").asc_nulls_last()],
+        _largest_first(),
         "rank_area",
     )
     rank = F.col("rank_area")
@@ -88,22 +97,29 @@ def concentration_by_area(fact: DataFrame) -> DataFrame:
     )
 
 
-def hhi_by_area(concentration: DataFrame) -> DataFrame:
+def hhi_by_area(shares: DataFrame) -> DataFrame:
     """HHI per department with top-1 and top-5 share and spend and two risk labels.
 
+    ``shares`` are the rows of :func:`supplier_shares` or of the concentration
+    table. The index is a plain sum. For the five largest suppliers each task keeps
+    its own five per department before the shuffle, so no task ranks a department.
     The labels test the rounded score.
     """
-    rank = F.col("rank_area")
-    agg = concentration.groupBy("area_interna").agg(
+    place = F.row_number().over(Window.partitionBy("area_interna").orderBy(*_largest_first()))
+    first = F.col("place") == 1
+    largest = shares.select("area_interna", "id_proveedor", "supplier_name", "spend_homogeneo", "share_homogeneo", place.alias("place"))
+    largest = largest.filter(F.col("place") <= 5).groupBy("area_interna").agg(
+        F.max(F.when(first, F.col("share_homogeneo"))).alias("top1_share"),
+        F.max(F.when(first, F.col("supplier_name"))).alias("top1_supplier"),
+        F.max(F.when(first, F.col("spend_homogeneo"))).alias("top1_spend"),
+        F.sum("share_homogeneo").alias("top5_share"),
+        F.sum("spend_homogeneo").cast("decimal(36,9)").alias("top5_spend"),
+    )
+    agg = shares.groupBy("area_interna").agg(
         F.max("area_total_homogeneo").alias("area_total_homogeneo"),
         F.max("area_supplier_count").alias("supplier_count"),
-        F.round(F.sum("hhi_comp")).alias("hhi_score"),
-        F.max(F.when(rank == 1, F.col("share_homogeneo"))).alias("top1_share"),
-        F.max(F.when(rank == 1, F.col("supplier_name"))).alias("top1_supplier"),
-        F.max(F.when(rank == 1, F.col("spend_homogeneo"))).alias("top1_spend"),
-        F.sum(F.when(rank <= 5, F.col("share_homogeneo"))).alias("top5_share"),
-        F.sum(F.when(rank <= 5, F.col("spend_homogeneo"))).cast("decimal(36,9)").alias("top5_spend"),
-    )
+        F.round(F.sum(F.pow("share_homogeneo", F.lit(2)) * 10000)).alias("hhi_score"),
+    ).join(largest, "area_interna")
     return agg.select(
         "area_interna",
         "area_total_homogeneo",

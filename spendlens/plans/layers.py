@@ -150,7 +150,7 @@ class Layers:
 
     @cached_property
     def hhi(self) -> DataFrame:
-        return concentration.hhi_by_area(self.concentration)
+        return concentration.hhi_by_area(concentration.supplier_shares(self.fact))
 
     @cached_property
     def period_top(self) -> DataFrame:

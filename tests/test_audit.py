@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,22 @@ def test_distinct_alerted_spend_never_exceeds_window_totals(spark, sf01):
     totals = lay.alert_windows.groupBy("area_interna").agg(F.sum("window_total_usd").alias("t"))
     joined = lay.alerted_distinct.join(totals, "area_interna")
     assert joined.filter(F.col("spend_usd") > F.col("t")).count() == 0
+
+
+def test_hhi_is_lazy_and_keeps_five_suppliers_per_task(spark, sf001):
+    """Building the index runs no job, and its plan limits groups before the shuffle."""
+    lay = Layers.read(spark, sf001)
+    spark.sparkContext.setJobGroup("building", "building the index")
+    hhi = lay.hhi
+    spark.sparkContext.setJobGroup("other", "everything else")
+    time.sleep(2)  # jobs are reported with a delay
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("building")) == 0
+    plan = hhi._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    hand = spark.createDataFrame(
+        [("IT", f"P{place}", f"S{place}", amount, amount / 100, 100, 7) for place, amount in enumerate([30, 20, 20, 10, 10, 5, 5])],
+        "area_interna string, id_proveedor string, supplier_name string, spend_homogeneo double, share_homogeneo double,"
+        " area_total_homogeneo int, area_supplier_count int",
+    )
+    row = concentration.hhi_by_area(hand).first()
+    assert (row.hhi_score, row.top1_supplier, round(row.top5_share, 9), row.top5_spend) == (1950.0, "S0", 0.9, 90)
