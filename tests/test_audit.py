@@ -72,6 +72,7 @@ def test_distinct_alerted_spend_never_exceeds_window_totals(spark, sf01):
 def test_hhi_is_lazy_and_keeps_five_suppliers_per_task(spark, sf001):
     """Building the index runs no job, and its plan limits groups before the shuffle."""
     lay = Layers.read(spark, sf001)
+    assert "id_factura" in lay.fact.columns  # building the fact counts its small lookup tables
     spark.sparkContext.setJobGroup("building", "building the index")
     hhi = lay.hhi
     spark.sparkContext.setJobGroup("other", "everything else")
