@@ -81,7 +81,7 @@ def test_hhi_is_lazy_and_keeps_five_suppliers_per_task(spark, sf001):
     plan = hhi._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
     hand = spark.createDataFrame(
-        [("IT", f"P{place}", f"S{place}", amount, amount / 100, 100, 7) for place, amount in enumerate([30, 20, 20, 10, 10, 5, 5])],
+        [("IT", f"P{place}", f"S{place}", amount, amount / 100, 100, 7) for place, amount in enumerate([30.0, 20.0, 20.0, 10.0, 10.0, 5.0, 5.0])],
         "area_interna string, id_proveedor string, supplier_name string, spend_homogeneo double, share_homogeneo double,"
         " area_total_homogeneo int, area_supplier_count int",
     )
