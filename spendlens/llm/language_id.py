@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from spendlens.llm.words import Words, slices, split_words, text_column
 
 SAMPLE_DOCUMENTS = 20_000
-"""About how many labelled documents a model is fitted on, at most."""
-MAX_FEATURES = 200_000
-"""Most frequent words and n-grams that a model keeps; bounds what is sent to the workers."""
+"""About how many labelled documents a model is fitted on, at most. This also bounds what it knows."""
 NGRAM = 4
 """Longest character n-gram. Words are padded with a space on both sides."""
 UNKNOWN = "und"
@@ -53,14 +51,18 @@ def letter_words(texts: pa.Array) -> Words:
     return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}]+", " "))
 
 
-def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, features: int = MAX_FEATURES) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without either are left out.
 
-    Of more than ``sample`` documents about that many are taken, chosen by a hash of their text.
+    Every language may give an equal part of ``sample`` documents, chosen by a hash of their text,
+    so one with few documents is learned from all of them. All words and n-grams found are kept.
     """
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
-    share = sample / max(sample, usable.count())
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    sizes = usable.groupBy("lang").count()
+    room = sample / max(1, sizes.count())
+    shares = sizes.select("lang", F.least(F.lit(1.0), room / F.col("count")).alias("share"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    chosen = usable.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -79,14 +81,13 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, feat
                 yield pa.RecordBatch.from_pydict({"lang": [language] * len(found), "feature": list(found), "n": list(found.values())})
 
     counts = chosen.mapInArrow(count, "lang string, feature string, n long").groupBy("feature", "lang").agg(F.sum("n").alias("n"))
-    by_feature = counts.groupBy("feature").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by_language"))
-    kept = by_feature.orderBy(F.desc("total"), "feature").limit(features).toArrow().to_pylist()
-    languages = sorted({part["lang"] for row in kept for part in row["by_language"]})
-    table = np.full((len(kept), len(languages)), 0.5)
-    for place, row in enumerate(kept):
-        for part in row["by_language"]:
-            table[place, languages.index(part["lang"])] += part["n"]
-    return LanguageModel(languages, {row["feature"]: place for place, row in enumerate(kept)}, np.log(table / table.sum(axis=0)))
+    found = counts.orderBy("feature", "lang").toArrow().combine_chunks()
+    features, languages = (pc.unique(found[name]) for name in ("feature", "lang"))
+    languages = pa.array(sorted(languages.to_pylist()), pa.string())
+    row, column = (pc.index_in(found[name], known).to_numpy() for name, known in (("feature", features), ("lang", languages)))
+    table = np.full((len(features), len(languages)), 0.5)
+    table[row, column] += found["n"].to_numpy()
+    return LanguageModel(languages.to_pylist(), dict(zip(features.to_pylist(), range(len(features)))), np.log(table / table.sum(axis=0)))
 
 
 def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -205,3 +205,12 @@ def test_empty_tables(spark):
 
 def test_scores_are_log_probabilities():
     assert PieceCounter([("▁a", math.log(0.5)), ("a", -9.0)]).count_text("a a") == (2, pytest.approx(math.log(0.25)))
+
+
+def test_small_languages_keep_their_words(spark):
+    """Two made-up languages, one with a single document among thousands."""
+    large = [(f"lor{place} ips{place} dol{place}", "aa") for place in range(3000)]
+    model = fit_language_model(spark.createDataFrame([*large, ("quux zorg", "bb")], "text string, lang string"), sample=100)
+    assert model.languages == ["aa", "bb"] and " quux " in model.rows
+    found = predict_language(spark.createDataFrame([(1, "zorg"), (2, "quuxx"), (3, "lor77")], "doc_id long, text string"), model)
+    assert {row.doc_id: row.lang_pred for row in found.collect()} == {1: "bb", 2: "bb", 3: "aa"}
