@@ -120,3 +120,30 @@ def test_results_do_not_depend_on_partitioning(spark, lay, partitions):
     again = Layers(raw)
     cols = ["anchor_invoice", "window_total_usd", "severity"]
     assert sorted(again.alert_windows.select(*cols).collect()) == sorted(lay.alert_windows.select(*cols).collect())
+
+
+def test_monthly_leaders_and_favouritism(lay):
+    """The invoices above in constant dollars: P1 leads IT and P2 Legal in February 2026. P3 leads RRHH twice, once in a month without an index."""
+    leaders = {(r["area_interna"], r["periodo"]): (r["id_proveedor"], r["periodo_spend"]) for r in lay.period_top.collect()}
+    assert leaders[("IT", 202602)] == ("P1", Decimal("21000.01"))
+    assert leaders[("Legal", 202602)] == ("P2", Decimal("50000.01"))
+    assert leaders[("RRHH", 202501)] == ("P3", Decimal(11000))
+    repeated = [(r["id_proveedor"], r["periodos_como_top"], r["gasto_total_como_top"], r["favoritism_severity"]) for r in lay.repeat_favoritism.collect()]
+    assert repeated == [("P3", 2, Decimal(11000), "AISLADO")]
+
+
+def test_categories_measured_by_hand(lay):
+    found = {r["category"]: r for r in lay.category_metrics.collect()}
+    hardware, consulting = found["Hardware"], found["Consultoría"]
+    assert (hardware["invoice_count"], hardware["distinct_suppliers"], hardware["total_usd"]) == (3, 1, Decimal("21000.01"))
+    assert (consulting["invoice_count"], consulting["total_usd"], consulting["max_invoice_usd"]) == (5, Decimal("66000.01"), Decimal(20000))
+    assert consulting["facturas_sobre_umbral"] == 3 and hardware["facturas_sobre_umbral"] == 0
+
+
+def test_monthly_kpis_by_hand(lay):
+    months = {r["year_month_label"]: r for r in lay.executive_kpi_summary.collect()}
+    columns = ["invoice_count", "raw_usd_spend", "homogeneous_usd_spend", "invoices_above_15k", "spend_above_15k_usd"]
+    assert [months["2025-01"][name] for name in columns] == [1, 10000, 11000, 0, None]
+    total = Decimal("123000.02")
+    assert [months["2026-02"][name] for name in columns] == [10, total, total, 5, 92000]
+    assert [months[None][name] for name in columns] == [1, 100, None, 0, None]
