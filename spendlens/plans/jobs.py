@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import cases, explores, quality, reports, staging, suppliers
+from spendlens.operators import cases, conflicts, explores, forecast, items, quality, reports, staging
+from spendlens.operators import suppliers, tax_ids
 from spendlens.operators.audit import ALERT_COLUMNS
 from spendlens.operators.sourcing import SCENARIO_COLUMNS
 from spendlens.plans.layers import Layers
@@ -333,3 +334,31 @@ def double_billing_job(spark: SparkSession, root: str) -> DataFrame:
 def tail_suppliers_job(spark: SparkSession, root: str) -> DataFrame:
     """Each year's suppliers by spend, with the tail marked."""
     return suppliers.tail_suppliers(_layers(spark, root).fact)
+
+
+def hidden_split_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Split purchases spread over several supplier ids with one tax id."""
+    lay = _layers(spark, root)
+    return tax_ids.hidden_split_alerts(lay.fact, lay.suppliers, lay.threshold, lay.days)
+
+
+def supplier_risk_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each supplier's risk signals in one row."""
+    lay = _layers(spark, root)
+    return tax_ids.supplier_risk_profile(lay.fact, lay.suppliers, lay.threshold, lay.days)
+
+
+def sku_supplier_spread_job(spark: SparkSession, root: str) -> DataFrame:
+    """Items by how many suppliers and departments buy them."""
+    return items.sku_supplier_spread(_layers(spark, root).fact)
+
+
+def invoice_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated invoice ids whose rows contradict each other."""
+    return conflicts.invoice_conflicts(_layers(spark, root).raw["facturas"])
+
+
+def spend_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly spend per department, half a year ahead."""
+    lay = _layers(spark, root)
+    return forecast.spend_forecast(lay.fact, lay.dim_time)
