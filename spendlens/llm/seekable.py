@@ -16,6 +16,8 @@ import xxhash
 import zstandard
 
 SKIPPABLE = 0x184D2A5E
+HIDDEN = 0x184D2A50
+"""Opens another skippable frame, which holds data that is no part of the unpacked file."""
 SEEKABLE = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
@@ -40,6 +42,16 @@ class FrameWriter:
         self.entries.append((len(packed), len(content), xxhash.xxh64_intdigest(content) & 0xFFFFFFFF))
         return len(self.entries) - 1
 
+    def hide(self, content: bytes) -> int:
+        """Append content that tools skip when they unpack the file, and return the frame's number.
+
+        To the table the frame is empty, so the content carries a checksum of its own.
+        """
+        packed = zstandard.ZstdCompressor(level=1, write_checksum=True).compress(content)
+        self.file.write(np.array([HIDDEN, len(packed)], "<u4").tobytes() + packed)
+        self.entries.append((len(packed) + 8, 0, xxhash.xxh64_intdigest(b"") & 0xFFFFFFFF))
+        return len(self.entries) - 1
+
     def finish(self) -> None:
         """Append the table. Nothing may be written after it."""
         table = np.array(self.entries, ENTRY).tobytes()
@@ -72,3 +84,8 @@ class FrameReader:
         if xxhash.xxh64_intdigest(content) & 0xFFFFFFFF != self.entries["checksum"][frame]:
             raise ValueError(f"frame {frame} is damaged")
         return content
+
+    def hidden(self, frame: int) -> bytes:
+        """What :meth:`FrameWriter.hide` put into a frame."""
+        self.file.seek(int(self.places[frame]) + 8)
+        return zstandard.ZstdDecompressor().decompress(self.file.read(int(self.entries["packed"][frame]) - 8))

@@ -23,7 +23,9 @@ FRAME_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).min
 """Stands in the index for a missing page id."""
 INDEX = np.dtype([("page_id", "<i8"), ("frame", "<u4"), ("offset", "<u4"), ("length", "<u4")])
-"""The last frame of a bundle: where in which frame each record lies, in ascending order of page_id."""
+"""The last frame of a bundle: where in which frame each record lies, in ascending order of page_id.
+
+The frame is skipped when a bundle is unpacked, so what comes out is a plain WARC file."""
 READ = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -128,7 +130,7 @@ def write_warc(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
                         frame, size = [], 0
             if frame:
                 frames.write(b"".join(frame))
-            frames.write(np.sort(np.array(index, INDEX), order="page_id").tobytes())
+            frames.hide(np.sort(np.array(index, INDEX), order="page_id").tobytes())
             frames.finish()
         if index:
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "n_records": [len(index)]})
@@ -142,7 +144,7 @@ def read_record(path: str, page_id: int) -> list[dict[str, object]]:
     store, inside = file_system(path)
     with store.open_input_file(inside) as file:
         frames = FrameReader(file)
-        index = np.frombuffer(frames.read(len(frames) - 1), INDEX)
+        index = np.frombuffer(frames.hidden(len(frames) - 1), INDEX)
         return [parsed(frames.read(int(row["frame"])), int(row["offset"]))[0] for row in index[index["page_id"] == page_id]]
 
 

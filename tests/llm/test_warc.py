@@ -1,7 +1,10 @@
 """Pages written to WARC bundles and read back."""
 
+import zstandard
+
+from spendlens.llm.seekable import file_system
 from spendlens.llm.shared import new_folder
-from spendlens.llm.warc import payload_digest, read_record, read_warc, write_warc
+from spendlens.llm.warc import parsed, payload_digest, read_record, read_warc, write_warc
 
 SCHEMA = "page_id long, url string, html string, path int"
 
@@ -24,6 +27,20 @@ def test_round_trip(spark):
     assert [record["payload"] for record in records] == [body.encode()]
 
 
+def test_unpacked_bundle_ends_with_its_last_record(spark):
+    rows = [(number, "x", f"page {number}", 0) for number in range(50)]
+    found = []
+    for bundle in write_warc(spark.createDataFrame(rows, SCHEMA).repartition(2), new_folder(spark, "test")).collect():
+        store, inside = file_system(bundle["path"])
+        with store.open_input_file(inside) as file:
+            content, at = zstandard.ZstdDecompressor().stream_reader(file.read(), read_across_frames=True).read(), 0
+        while at < len(content):
+            record, at = parsed(content, at)
+            found.append(record["page_id"])
+        assert at == len(content)
+    assert sorted(found) == list(range(50))
+
+
 def test_small_payloads_stay_apart(spark):
     rows = [(1, "x", "ab", 0), (2, "x", "ab", 0), (3, "x", "abc", 0), (4, "x", "abc", 0)]
     found = read_warc(write_warc(spark.createDataFrame(rows, SCHEMA), new_folder(spark, "test"), min_bytes=3))
