@@ -16,8 +16,8 @@ WINDOW = 50
 """Words in a passage."""
 ROUNDS = 3
 """Rounds of pairing. A symbol then spans up to 2 ** ROUNDS words."""
-KEY_WORDS = 12
-"""Words from an anchor on that have to be repeated before passages around it are compared."""
+KEY_WORDS = 8
+"""Passages are compared if they share symbols in a row that span at least this many words."""
 
 
 def recompress(names: np.ndarray, borders: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,17 +42,27 @@ def recompress(names: np.ndarray, borders: np.ndarray, rounds: int) -> tuple[np.
     return names, places
 
 
+def phrase_names(names: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each symbol one name for it and those that follow it, until they span ``KEY_WORDS`` words."""
+    phrases = names.copy()
+    for further in range(1, KEY_WORDS):
+        short = np.flatnonzero(places[further:] - places[:-further] < KEY_WORDS)
+        phrases[short] = joined(phrases[short], names[short + further])
+    return phrases
+
+
 def word_stretches(texts: pa.Array) -> tuple[Stretches, np.ndarray, np.ndarray]:
-    """Assign each passage the smallest symbol that lies so deep inside it that its text alone decides on it."""
+    """Assign each passage the smallest symbol that lies so deep inside it that its text alone decides on it.
+
+    The key that passages have to share is the name of the phrase of symbols that starts there.
+    """
     words = split_words(texts)
     hashes, total = words.hashes() if len(words.codes) else np.zeros(0, np.uint64), len(words.codes)
     names, places = recompress(hashes, words.offsets, ROUNDS)
-    values = np.full(total, np.iinfo(np.uint64).max)
-    values[places] = mixed(names)
-    keys = np.zeros(total, np.uint64)
-    keys[: max(0, total - KEY_WORDS + 1)] = window_hashes(hashes, KEY_WORDS)
+    values, keys = np.full(total, np.iinfo(np.uint64).max), np.zeros(total, np.uint64)
+    values[places], keys[places] = mixed(names), phrase_names(names, places)
     unsure, span = 2**ROUNDS - 1, 2**ROUNDS
-    farthest = WINDOW - max(unsure + span, KEY_WORDS)
+    farthest = WINDOW - (KEY_WORDS - 1 + span + unsure)
     return anchored(values, keys, words.offsets, WINDOW, unsure, farthest), words.offsets, window_hashes(hashes, WINDOW)
 
 
