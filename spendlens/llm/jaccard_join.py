@@ -25,6 +25,8 @@ PAIRED_GROUP = 64
 """Sets sharing a shingle are paired one by one up to this number, and linked to one of them beyond it."""
 BLOCK = 2_000
 """Sets whose overlaps are counted at once."""
+COLUMNS = 4_096
+"""Shingles of a dense product that are held at once."""
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -234,9 +236,51 @@ def linked_within(shingles: np.ndarray, owners: np.ndarray, number: int) -> np.n
         done[row] = True
 
 
-def linked_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """The connected components (``node``, ``root``) of all sets that are linked with another one."""
-    by_node = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits"))
+def linked_documents(shingles: np.ndarray, owners: np.ndarray, copies: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """For each of some sets how many documents have a set of another side that is linked with it.
+
+    ``copies`` says how many documents have a set. All rows of the sets' product are worked out:
+    shingles that many sets hold by a dense product, the others from lists of their holders.
+    """
+    number = len(copies)
+    sizes = np.bincount(owners, minlength=number)
+    codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)[1:]
+    common = np.flatnonzero((holders > 1) & (16 * holders > number))
+    column = np.full(len(holders), -1)
+    column[common] = np.arange(len(common))
+    column = column[codes]
+    overlaps = np.zeros((number, number), np.float32)
+    for start in range(0, len(common), COLUMNS):
+        within = np.flatnonzero((column >= start) & (column < start + COLUMNS))
+        dense = np.zeros((number, min(COLUMNS, len(common) - start)), np.float32)
+        dense[owners[within], column[within] - start] = 1
+        overlaps += dense @ dense.T
+
+    rare = np.flatnonzero((column < 0) & (holders[codes] > 1))
+    by_code = rare[np.argsort(codes[rare], kind="stable")]
+    lengths = np.bincount(codes[rare], minlength=len(holders))
+    ends = np.cumsum(lengths)
+    rare_codes = np.split(codes[rare], np.searchsorted(owners[rare], np.arange(1, number)))
+    found = np.zeros(number, np.int64)
+    for row, own in enumerate(rare_codes):
+        overlap = overlaps[row].astype(np.int64)
+        if len(own):
+            counts = lengths[own]
+            places = np.repeat(ends[own] - np.cumsum(counts), counts) + np.arange(counts.sum())
+            overlap += np.bincount(owners[by_code[places]], minlength=number)
+        found[row] = copies[is_linked(overlap, sizes[row] + sizes) & (overlap > 0) & (sides != sides[row])].sum()
+    return found
+
+
+def linked_sets(documents: DataFrame, sets: DataFrame, count_links: bool = False) -> DataFrame:
+    """Links (``a``, ``b``) that connect all sets linked with another one, directly or through others.
+
+    Each row also has ``n_links``: documents whose sets are found linked with ``a`` there, 0 if not asked
+    for. Its sum over all rows of a set leaves out documents with that set itself.
+    """
+    by_node = sets.where("n > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.count("*").alias("copies")
+    )
     by_node = stored(by_node, "sets")
     side = lambda name: by_node.selectExpr(f"node AS {name}", f"n AS n_{name}", f"bits AS bits_{name}")
     pairs = candidate_pairs(documents).join(side("a"), "a").join(side("b"), "b")
@@ -249,58 +293,74 @@ def linked_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     members = families.join(blocks, "root").select("node", "root", own.alias("own"), other.alias("other"))
     block = F.struct("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    members = members.join(by_node.select("node", "doc_id"), "node").select("doc_id", "node", block.alias("block"))
-    texts = documents.join(members.groupBy("doc_id").agg(F.collect_list(F.struct("node", "block")).alias("blocks")), "doc_id")
+    members = members.join(by_node.select("node", "doc_id", "copies"), "node").select("doc_id", "node", "own", "copies", block.alias("block"))
+    texts = documents.join(members.groupBy("doc_id").agg(F.collect_list(F.struct("node", "own", "copies", "block")).alias("blocks")), "doc_id")
     texts = texts.select("text", F.explode("blocks").alias("member")).select("text", "member.*")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come in order of block, so one block at a time is held."""
-        held: list[tuple[int, np.ndarray]] = []
+        held: dict[int, tuple[int, int, np.ndarray]] = {}
         current = None
 
         def linked() -> pa.RecordBatch:
-            nodes = np.array([node for node, _ in held])
-            owners = np.repeat(np.arange(len(held)), [len(members) for _, members in held])
-            labels = linked_within(np.concatenate([members for _, members in held]), owners, len(held))
-            return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[labels])], ["a", "b"])
+            nodes = np.array(list(held))
+            own, copies, members = zip(*held.values())
+            shingles, owners = np.concatenate(members), np.repeat(np.arange(len(held)), list(map(len, members)))
+            labels, found = linked_within(shingles, owners, len(held)), np.zeros(len(held), np.int64)
+            if count_links:
+                sides = np.array(own) if current["i"] != current["j"] else np.arange(len(held))
+                found = linked_documents(shingles, owners, np.array(copies), sides)
+            return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[labels]), pa.array(found)], ["a", "b", "n_links"])
 
         for batch in slices(batches):
             shingles, owners = shingle_sets(text_column(batch["text"]))
             names = set_names(shingles, owners, batch.num_rows)[1].tolist()
             parts = np.split(shingles, np.searchsorted(owners, np.arange(1, batch.num_rows)))
-            for node, block, name, part in zip(batch["node"].to_pylist(), batch["block"].to_pylist(), names, parts):
+            columns = (batch[name].to_pylist() for name in ("node", "own", "copies", "block"))
+            for node, own, copies, block, name, part in zip(*columns, names, parts):
                 if block != current and held:
                     yield linked()
-                    held = []
+                    held = {}
                 current = block
                 if name == node:  # else another text under the same id
-                    held.append((node, part))
+                    held[node] = own, copies, part
         if held:
             yield linked()
 
-    compared = texts.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
-    return connected_components(compared)
+    return texts.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long, n_links long")
 
 
-def jaccard_components(documents: DataFrame) -> DataFrame:
+def jaccard_components(documents: DataFrame, count_links: bool = False) -> DataFrame:
     """For every document the size of its shingle set and the smallest id that it is linked with.
 
     Shingles are five consecutive words in lower case; two documents link when their sets share 75 %
     of their union, and ``component_id`` is the smallest ``doc_id`` reachable over links. Documents
     with equal sets are compared once. Null and empty texts have no shingles and no links. Texts that
     occur only without an id link with equal texts alone, and have no component_id. Other columns are ignored.
+    With ``count_links`` a last column ``n_links`` says with how many other documents each one is linked directly.
     """
     documents = documents.select("doc_id", "text")
     sets = stored(documents.mapInArrow(list_sets, "doc_id long, node long, n long, bits binary"), "shingle-sets")
-    roots = linked_sets(documents, sets)
-    named = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    compared = linked_sets(documents, sets, count_links)
+    if count_links:
+        compared = stored(compared, "linked-sets")
+    roots = connected_components(compared)
+    named = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     rooted = stored(named.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root")), "roots")
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    components = stored(rooted.join(smallest, "root").select("node", "component_id"), "components")
+    components = rooted.join(smallest, "root").select("node", "component_id")
+    if count_links:
+        others = compared.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("others"))
+        links = F.coalesce("others", F.lit(0)) + F.col("copies") - 1
+        components = components.join(named.join(others, "node", "left").select("node", links.alias("n_links")), "node")
+    components = stored(components, "components")
     found = sets.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("node")).alias("node"))
-    return found.join(components, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    columns = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")]
+    if count_links:
+        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return found.join(components, "node", "left").select(*columns)
 
 
 def jaccard_join_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Components of near-equal documents among all documents of a folder."""
-    return jaccard_components(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Components of near-equal documents among all documents of a folder, and each one's number of links."""
+    return jaccard_components(spark.read.parquet(f"{folder}/documents.parquet"), count_links=True)

@@ -70,17 +70,18 @@ def components_by_force(rows):
     for doc_id, text in rows:
         words = WORD.findall(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
         sets[doc_id] = {tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4))} if words else set()
-    root = {doc_id: doc_id for doc_id in sets}
+    root, links = {doc_id: doc_id for doc_id in sets}, Counter()
     holders = defaultdict(list)
     for doc_id, members in sorted(sets.items()):
         overlap = Counter(other for member in members for other in holders[member])
         for other, shared in overlap.items():
             if 100 * shared >= 75 * len(members | sets[other]):
+                links.update((doc_id, other))
                 low, high = sorted((root[doc_id], root[other]))
                 root = {node: low if top == high else top for node, top in root.items()}
         for member in members:
             holders[member].append(doc_id)
-    return {(doc_id, len(members), root[doc_id]) for doc_id, members in sets.items()}
+    return {(doc_id, len(members), root[doc_id], links[doc_id]) for doc_id, members in sets.items()}
 
 
 @pytest.mark.parametrize(("block", "group"), [(2_000, 32), (60, 4)])
@@ -99,13 +100,18 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, block, group):
         texts.append(" ".join(text))
     texts += [*ODD_TEXTS, "A", "a"]
     frame = spark.createDataFrame(list(enumerate(texts)), SCHEMA).repartition(5)
-    assert {tuple(row) for row in jaccard_components(frame).collect()} == components_by_force(enumerate(texts))
+    expected = components_by_force(enumerate(texts))
+    assert {tuple(row) for row in jaccard_components(frame, count_links=True).collect()} == expected
+    if block == 60:
+        assert {tuple(row) for row in jaccard_components(frame).collect()} == {row[:3] for row in expected}
 
 
 def test_rows_without_id_and_repeated_rows(spark):
     frame = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "c d"), (1, "c d"), (None, "z")], SCHEMA)
     found = Counter(tuple(row) for row in jaccard_components(frame).select("doc_id", "component_id").collect())
     assert found == {(None, 1): 1, (1, 1): 3, (None, None): 1}
+    found = Counter(tuple(row) for row in jaccard_components(frame, count_links=True).select("doc_id", "n_links").collect())
+    assert found == {(None, 1): 1, (1, 1): 3, (None, 0): 1}
     assert without_repeated_words(frame).count() == without_repeated_bytes(frame).count() == 5
 
 
