@@ -1,8 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.operators import staging
+from spendlens.operators.currency import SUPPLIER_ATTRIBUTES
 from spendlens.plans import Layers
 from tests.compare import assert_same
 from tests.conftest import data_root
@@ -31,3 +33,33 @@ def test_category_spellings_match_their_statements(spark, folder):
     root = os.path.join(data_root(), folder)
     assert_same(staging.category_spellings(Layers.read(spark, root).suppliers),
                 staging.CATEGORY_SPELLINGS_SQL, root)
+
+
+def test_a_heavy_supplier_is_split_among_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    supplier = F.when(F.col("id") % 10 > 0, "PROV-0").otherwise(F.concat(F.lit("PROV-"), F.col("id")))
+    raw = {
+        "facturas": spark.range(20000).select(
+            F.concat(F.lit("FAC-"), "id").alias("id_factura"), supplier.alias("id_proveedor"), F.lit("10,5").alias("monto_usd"),
+            F.lit("IT").alias("area_interna"), F.lit("1/2/2025").alias("fecha"), F.lit("SKU-1").alias("articulos")),
+        "proveedores": spark.range(0, 20000, 10).select(
+            F.concat(F.lit("PROV-"), "id").alias("id_proveedor"), *[F.lit("x").alias(c) for c in ("cuit", "nombre", "provincia", "rubro")]),
+    }
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        lay = Layers(raw)
+        for joined in (lay.invoices, lay.supplied_invoices.select("id_factura", "fk_valido", *SUPPLIER_ATTRIBUTES)):
+            tasks = joined.filter("fk_valido").groupBy(F.spark_partition_id().alias("task")).agg(
+                F.count("id_factura").alias("rows"), F.max("id_factura")).collect()
+            assert sum(row["rows"] for row in tasks) == 20000
+            assert max(row["rows"] for row in tasks) < 10000
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
