@@ -128,15 +128,13 @@ def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], often[order]
 
 
-def candidate_pairs(documents: DataFrame) -> DataFrame:
-    """Pairs of set names (``a``, ``b``) that may be linked; ``sure`` marks those that keep a large group together.
+def first_members(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], times: int = 1) -> DataFrame:
+    """The rarest shingles of every set, as many as it can lack of a linked one, and one more.
 
-    All sets are searched in one order, rare shingles first. Two linked sets share one of the first
-    members, as many as a set can lack of a linked one, and one more. Sets that share such a member
-    and whose sizes allow a link are paired. In a group of more than ``PAIRED_GROUP`` sets each is
-    paired with the smallest name only, and the group is compared as a whole later.
+    ``common`` has the shingles that count as common and how often they occur, in order of the shingle.
+    With ``times`` a multiple of what a set can lack is listed.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(common_shingles(documents))
+    shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def list_first_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts = shared.value
@@ -155,10 +153,40 @@ def candidate_pairs(documents: DataFrame) -> DataFrame:
             shingles, owners = shingles[order], owners[order]
             sizes_left = np.where(single, sizes, 0)
             place = np.arange(len(owners)) - (np.cumsum(sizes_left) - sizes_left)[owners]
-            first = place <= (sizes - least_overlap(sizes))[owners]
+            first = place <= times * (sizes - least_overlap(sizes))[owners]
             columns = [shingles[first].view(np.int64), names[owners[first]], sizes[owners[first]]]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["shingle", "node", "n"])
 
+    return documents.mapInArrow(list_first_members, "shingle long, node long, n long")
+
+
+def with_crowded(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``common`` with the shingles that more than ``PAIRED_GROUP`` sets would be searched by.
+
+    A shingle can be too thinly spread for any task to see it often and still bring many sets together
+    in a large corpus. Searched by rarer ones, sets that only share a passage are kept apart. Twice
+    the first members are counted, since those behind move up when crowded ones move back.
+    """
+    counts = first_members(documents, common, times=2).groupBy("shingle").agg(F.count("*").alias("n"))
+    found = counts.where(F.col("n") > PAIRED_GROUP).orderBy(F.desc("n"), "shingle").limit(MAX_COMMON).toArrow()
+    shingles = np.concatenate([common[0], found["shingle"].to_numpy().view(np.uint64)])
+    often = np.concatenate([common[1], found["n"].to_numpy()])
+    order = np.lexsort((-often, shingles))
+    shingles, often = shingles[order], often[order]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = shingles[1:] != shingles[:-1]
+    return shingles[fresh], often[fresh]
+
+
+def candidate_pairs(documents: DataFrame) -> DataFrame:
+    """Pairs of set names (``a``, ``b``) that may be linked; ``sure`` marks those that keep a large group together.
+
+    All sets are searched in one order, rare shingles first, so two linked sets share one of their
+    first members. Sets that share such a member and whose sizes allow a link are paired. In a group
+    of more than ``PAIRED_GROUP`` sets each is paired with the smallest name only, and the group is
+    compared as a whole later.
+    """
+
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come in order of shingle, size and name. At most ``PAIRED_GROUP`` sets of the open shingle are carried."""
         names = ("shingle", "node", "n")
@@ -191,7 +219,7 @@ def candidate_pairs(documents: DataFrame) -> DataFrame:
             tail = slice(len(shingle) - 1 if large[-1] else int(opens[-1]), None)
             rest = {"shingle": shingle[tail], "node": node[tail], "n": n[tail]}
 
-    members = documents.mapInArrow(list_first_members, "shingle long, node long, n long")
+    members = first_members(documents, with_crowded(documents, common_shingles(documents)))
     grouped = members.repartition("shingle").sortWithinPartitions("shingle", "n", "node")
     return grouped.mapInArrow(pair, "a long, b long, sure boolean").groupBy("a", "b").agg(F.max("sure").alias("sure"))
 

@@ -106,6 +106,15 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, block, group):
         assert {tuple(row) for row in jaccard_components(frame).collect()} == {row[:3] for row in expected}
 
 
+def test_thinly_spread_passage_joins_no_family(spark, monkeypatch):
+    """Every task sees one or two documents, so none can tell that all of them share a passage."""
+    monkeypatch.setattr(jaccard_join, "PAIRED_GROUP", 4)
+    passage = " ".join(f"shared{place}" for place in range(40))
+    rows = [(number, " ".join(f"own{number}x{place}" for place in range(100)) + " " + passage) for number in range(24)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(12, "doc_id")
+    assert jaccard_join.candidate_pairs(documents).where("sure").count() == 0
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     frame = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "c d"), (1, "c d"), (None, "z")], SCHEMA)
     found = Counter(tuple(row) for row in jaccard_components(frame).select("doc_id", "component_id").collect())
