@@ -22,6 +22,11 @@ def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def plan_of(df) -> str:
+    """The physical plan that Spark starts with."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def norm(v):
     if v is None:
         return None
