@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import staging
 from spendlens.operators.currency import SUPPLIER_ATTRIBUTES
 from spendlens.plans import Layers
-from tests.compare import assert_same
+from tests.compare import assert_same, plan_of
 from tests.conftest import data_root
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
@@ -63,3 +63,16 @@ def test_a_heavy_supplier_is_split_among_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_invoices_are_not_sorted_to_find_their_suppliers(spark):
+    """Made-up invoices, nearly all of one supplier, which a sort would have to hold in one task."""
+    invoices = spark.range(1000).selectExpr(
+        "CAST(id AS string) AS id_factura", "CASE WHEN id < 990 THEN 'P1' WHEN id < 995 THEN 'P3' END AS id_proveedor",
+        "CAST(1 AS decimal(18,4)) AS monto_usd", "'IT' AS area_interna", "DATE'2024-05-01' AS fecha_parsed",
+        "'1/5/2024' AS fecha_raw", "'A' AS articulos",
+    )
+    suppliers = spark.createDataFrame([("P1",), ("P2",)], "id_proveedor string")
+    df = staging.flag_invoice_validity(invoices, suppliers)
+    assert df.count() == 1000 and df.filter("fk_valido").count() == 990
+    assert "ShuffledHashJoin" in plan_of(df) and "Sort [" not in plan_of(df)
