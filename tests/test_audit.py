@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import time
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import audit, concentration
 from spendlens.plans import Layers, jobs
-from tests.compare import assert_same
+from tests.compare import assert_same, plan_of
 from tests.conftest import data_root
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
@@ -53,6 +54,33 @@ def test_evidence_is_consistent_with_alert_windows(spark, sf01):
     assert bad.count() == 0
 
 
+@pytest.mark.parametrize("days", [1, 3, 7])
+def test_invoices_are_dealt_out_before_windows_multiply_them(spark, days):
+    """Evidence is listed after the last shuffle, also for windows that cross 1970 or hold a day twice over."""
+    start = dt.date(1969, 12, 20)
+    bills = [(f"F{n:02}", start + dt.timedelta(n * n % 23), 9000 + n) for n in range(40)]
+    fact = spark.createDataFrame(
+        [(name, "P1", "IT", day, amount, "S", "C", True, True, True) for name, day, amount in bills],
+        "id_factura string, id_proveedor string, area_interna string, fecha date, monto_usd int, supplier_name string,"
+        " category string, fk_valido boolean, monto_positivo boolean, fecha_ok boolean",
+    ).withColumn("monto_usd", F.col("monto_usd").cast("decimal(18,4)"))
+    expected = {}
+    for name, day, _ in bills:
+        window = sorted((other, fac, amount) for fac, other, amount in bills if 0 <= (day - other).days < days)
+        if sum(amount for *_, amount in window) > 15000:
+            expected[name] = [(fac, other, amount) for other, fac, amount in window]
+    evidence = audit.split_purchase_evidence(fact, days=days)
+    found = {}
+    for row in evidence.orderBy("anchor_invoice", "position").collect():
+        found.setdefault(row.anchor_invoice, []).append((row.fac, row.dt, int(row.amt)))
+        assert row.position == len(found[row.anchor_invoice])
+    assert found == expected and expected
+    arrays = audit.split_purchase_alerts(fact, days=days).collect()
+    assert {row.anchor_invoice: [(m.fac, m.dt, int(m.amt)) for m in row.window_facturas] for row in arrays} == expected
+    plan = plan_of(evidence)
+    assert -1 < plan.find("posexplode") < plan.index("Exchange")
+
+
 def test_shares_sum_to_one_and_hhi_is_bounded(spark, sf01):
     lay = Layers.read(spark, sf01)
     sums = lay.concentration.groupBy("area_interna").agg(F.sum("share_homogeneo").alias("s"))
