@@ -6,11 +6,10 @@ import sys
 from collections.abc import Callable, Hashable
 from types import ModuleType
 from typing import TypeVar
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from spendlens.sources.tables import new_folder, stored
 
-from spendlens.sources.tables import storage_root
+__all__ = ["kept_in_worker", "new_folder", "stored"]
 
 Made = TypeVar("Made")
 
@@ -21,19 +20,3 @@ def kept_in_worker(key: Hashable, make: Callable[[], Made]) -> Made:
     if key not in memory:
         memory[key] = make()
     return memory[key]
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path, not used before, in the folder that driver and executors share."""
-    return f"{storage_root(spark)}/{name}-{uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared folder and read it back.
-
-    Later steps then start from files that outlive any executor, and joins with the result can
-    split heavy keys, because both of their sides are shuffled afresh.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

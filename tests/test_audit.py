@@ -81,6 +81,12 @@ def test_invoices_are_dealt_out_before_windows_multiply_them(spark, days):
     assert -1 < plan.find("posexplode") < plan.index("Exchange")
 
 
+def test_alerts_and_evidence_clean_the_raw_invoices_once(spark, sf001):
+    lay = Layers.read(spark, sf001)
+    for df in (lay.evidence, lay.alerts, lay.alerted_distinct):
+        assert "facturas.parquet" not in plan_of(df) and "audited-invoices" in plan_of(df)
+
+
 def test_shares_sum_to_one_and_hhi_is_bounded(spark, sf01):
     lay = Layers.read(spark, sf01)
     sums = lay.concentration.groupBy("area_interna").agg(F.sum("share_homogeneo").alias("s"))
